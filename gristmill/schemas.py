@@ -72,3 +72,16 @@ ENRICHED_AVRO_SCHEMA = json.dumps({
     "name": "NcdcRecord",
     "fields": [{"name": f.name, "type": _AVRO_TYPES[f.dataType]} for f in ENRICHED_SCHEMA.fields],
 })
+
+# A newer person reader schema: favorite_number dropped, country added with a default.
+PERSON_V2_AVRO_SCHEMA = json.dumps({
+    "namespace": "example.avro",
+    "type": "record",
+    "name": "User",
+    "fields": [
+        {"name": "name", "type": "string"},
+        {"name": "age", "type": ["int", "null"]},
+        {"name": "favorite_color", "type": ["string", "null"]},
+        {"name": "country", "type": "string", "default": "unknown"},
+    ],
+})

@@ -18,8 +18,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     return _norm(fs.makeQualified(p).toUri().toString()).rstrip("/")
 
 
+def percent_decode(text: Column) -> Column:
+    """Undo %XX escapes (a '+' stays a '+', unlike form decoding)."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def relative_to(path: Column, base: str) -> Column:
-    """The part of a scanned file URI below ``base`` (no leading '/')."""
+    """The decoded part of a scanned file URI below ``base`` (no leading '/')."""
     norm = F.regexp_replace(path, "^file:///", "file:/")
     prefix = _norm(base) + "/"
-    return F.when(norm.startswith(prefix), norm.substr(len(prefix) + 1, 1 << 30)).otherwise(path)
+    rel = F.when(norm.startswith(prefix), norm.substr(len(prefix) + 1, 1 << 30)).otherwise(path)
+    return percent_decode(rel)
