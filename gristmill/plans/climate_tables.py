@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gristmill.operators import climate as c
+from gristmill.operators import learn
+from gristmill.operators import sketches as sk
 from gristmill.operators.weather import parse_observations
 from gristmill.plans.tables import read_table
 
@@ -61,3 +63,15 @@ def field_missing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weather_event_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return c.weather_event_days(observations(spark, tables_dir))
+
+
+def approx_distinct_station_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sk.approx_distinct_station_days(observations(spark, tables_dir))
+
+
+def rain_day_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return learn.rain_day_classifier(observations(spark, tables_dir))
+
+
+def mean_temp_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return learn.mean_temp_imputation(observations(spark, tables_dir))

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gristmill.operators import learn
+from gristmill.operators import sketches as sk
 from gristmill.operators import weather as w
 from gristmill.plans.tables import read_table
 
@@ -64,3 +66,11 @@ def weather_yearly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def yearly_stats_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return w.yearly_stats_by_country(enriched(spark, tables_dir))
+
+
+def approx_temp_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sk.approx_temp_quantiles(enriched(spark, tables_dir))
+
+
+def station_climate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return learn.station_climate_clusters(enriched(spark, tables_dir))
