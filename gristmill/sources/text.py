@@ -15,11 +15,7 @@ from gristmill.sources.paths import qualified, relative_to
 
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.option("recursiveFileLookup", "true").text(path)
-            .select(F.col("_metadata.file_path").alias("_path"),
-                    F.col("_metadata.file_block_start").alias("_blk"),
-                    F.monotonically_increasing_id().alias("_id"),
-                    F.make_valid_utf8(F.col("value")).alias("line")))
+    return spark.read.option("recursiveFileLookup", "true").text(path).select(*scan_columns())
 
 
 def read_text(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
@@ -33,8 +29,9 @@ def read_text(spark: SparkSession, path: str, root: str | None = None) -> DataFr
     return _scan(spark, path).select(relative_to(F.col("_path"), base).alias("file"), "line")
 
 
-def read_lines(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
-    """``(file, line_no, line)`` with line numbers from 1 within each file.
+def number_lines(scan: DataFrame) -> DataFrame:
+    """Add ``line_no`` to scanned lines carrying ``_path``, ``_blk`` (split start) and ``_id``
+    (a monotonically increasing id taken at the scan).
 
     Lines of one split are read in order by one task, so their ids are
     consecutive. A small aggregate gives each split its first id and line count;
@@ -42,15 +39,26 @@ def read_lines(spark: SparkSession, path: str, root: str | None = None) -> DataF
     that per-split table (one row per split, bounded by input size over split
     size) is joined back, never the lines themselves.
     """
-    base = qualified(spark, root or path)
-    scan = _scan(spark, path)
     blocks = scan.groupBy("_path", "_blk").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = F.sum("_n").over(Window.partitionBy("_path").orderBy("_blk")
                               .rowsBetween(Window.unboundedPreceding, -1))
     blocks = blocks.select("_path", "_blk", "_first", F.coalesce(before, F.lit(0)).alias("_before"))
     return (scan.join(blocks, ["_path", "_blk"])
-            .select(relative_to(F.col("_path"), base).alias("file"),
-                    (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no"), "line"))
+            .withColumn("line_no", F.col("_before") + F.col("_id") - F.col("_first") + 1)
+            .drop("_before", "_first"))
+
+
+def read_lines(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """``(file, line_no, line)`` with line numbers from 1 within each file (see :func:`number_lines`)."""
+    base = qualified(spark, root or path)
+    return number_lines(_scan(spark, path)).select(
+        relative_to(F.col("_path"), base).alias("file"), "line_no", "line")
+
+
+def scan_columns() -> list:
+    """The columns :func:`number_lines` needs, for a text scan (batch or streaming)."""
+    return [F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_blk"),
+            F.monotonically_increasing_id().alias("_id"), F.make_valid_utf8(F.col("value")).alias("line")]
 
 
 def read_text_offsets(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
