@@ -67,19 +67,59 @@ def is_header(line: Column) -> Column:
     return line.startswith(HEADER_PREFIX)
 
 
+def record_length(line: Column) -> Column:
+    """Length of the line without one trailing CR.
+
+    Fields lie at positions up to 138, so a CR after them never changes a
+    field; parsing works on the raw line and only this length discounts it.
+    """
+    return F.length(line) - line.endswith("\r").cast("int")
+
+
+def is_record(line: Column) -> Column:
+    """Neither a header line nor an empty line (after removing one trailing CR)."""
+    return (line != F.lit("")) & (line != F.lit("\r")) & ~is_header(line)
+
+
 def is_short(line: Column) -> Column:
-    return F.length(line) < RECORD_LENGTH
+    return record_length(line) < RECORD_LENGTH
+
+
+def _numeric_charset_pattern() -> str:
+    """Anchored fixed-width pattern: every numeric column holds only digits,
+    spaces, '.', '+' or '-'; other columns may hold anything."""
+    numeric = set()
+    for _, start, width, _, _ in NUMERIC_FIELDS:
+        numeric.update(range(start, start + width))
+    parts, pos, last = ["^"], 1, max(numeric)
+    while pos <= last:
+        kind = pos in numeric
+        run = pos
+        while run <= last and (run in numeric) == kind:
+            run += 1
+        parts.append(("[0-9 .+-]" if kind else ".") + f"{{{run - pos}}}")
+        pos = run
+    return "".join(parts)
+
+
+NUMERIC_CHARSET_PATTERN = _numeric_charset_pattern()
+
+
+def numeric_values(line: Column) -> list[Column]:
+    """Each numeric field cast to its type; null when it does not parse."""
+    return [line.substr(start, width).try_cast(kind).alias(name) for name, start, width, kind, _ in NUMERIC_FIELDS]
 
 
 def numbers_parse(line: Column) -> Column:
-    """True when every numeric field, trimmed of spaces, is a decimal number."""
-    checks = [
-        _field(line, start, width).rlike(DECIMAL_PATTERN if kind == "double" else INTEGER_PATTERN)
-        for _, start, width, kind, _ in NUMERIC_FIELDS
-    ]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out & c
+    """True when every numeric field, trimmed of spaces, is a decimal number.
+
+    A field limited to digits, spaces, '.', '+' and '-' casts successfully
+    exactly when its trimmed text is such a number (exponents, NaN and
+    Infinity are ruled out by the character check).
+    """
+    out = line.rlike(NUMERIC_CHARSET_PATTERN)
+    for v in numeric_values(line):
+        out = out & v.isNotNull()
     return out
 
 
@@ -106,10 +146,7 @@ def parsed_columns(line: Column) -> list[Column]:
         line.substr(15, 6).alias("month"),
         line.substr(15, 8).alias("day"),
     ]
-    numeric = {
-        name: _field(line, start, width).try_cast(kind).alias(name)
-        for name, start, width, kind, _ in NUMERIC_FIELDS
-    }
+    numeric = {name: value for (name, *_), value in zip(NUMERIC_FIELDS, numeric_values(line))}
     flags = {
         "maxTempFlag": F.trim(line.substr(109, 1)).alias("maxTempFlag"),
         "minTempFlag": line.substr(117, 1).alias("minTempFlag"),

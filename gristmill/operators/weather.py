@@ -31,10 +31,9 @@ BROADCAST_STATION_ROWS = 2_000_000
 
 
 def record_lines(lines: DataFrame) -> DataFrame:
-    """Daily-summary lines with one trailing CR removed, header and empty lines dropped."""
-    line = strip_cr(F.col("line"))
-    return (lines.withColumn("line", line)
-            .filter((F.col("line") != "") & ~obs.is_header(F.col("line"))))
+    """Daily-summary lines other than headers and empty lines, as read (a trailing CR
+    does not affect any field)."""
+    return lines.filter(obs.is_record(F.col("line")))
 
 
 def parse_observations(lines: DataFrame, on_malformed: str = "drop",
@@ -44,25 +43,35 @@ def parse_observations(lines: DataFrame, on_malformed: str = "drop",
     ``on_malformed="drop"`` leaves malformed lines out (see
     :func:`quarantine_observation_lines`); ``"error"`` fails the job on the first one.
     ``keep`` names input columns carried through (file, line_no, received_at...).
+
+    Cheap checks (length, allowed characters) filter at the scan. Each field is
+    then cast once: the parsed row is produced by a one-element ``explode``, so
+    the optimizer cannot copy the casts into the not-null filter that follows.
     """
-    recs = record_lines(lines)
     line = F.col("line")
+    recs = record_lines(lines)
     if on_malformed == "error":
         recs = recs.filter(F.when(obs.is_valid(line), F.lit(True)).otherwise(
             F.raise_error(F.concat(F.lit("malformed observation line "), F.col("file"),
                                    F.lit(":"), F.col("line_no").cast("string")))))
-    elif on_malformed == "drop":
-        recs = recs.filter(obs.is_valid(line))
-    else:
+    elif on_malformed != "drop":
         raise ValueError("on_malformed must be 'drop' or 'error'")
-    return recs.select(*[F.col(c) for c in keep], *obs.parsed_columns(line))
+    recs = recs.filter(~obs.is_short(line) & line.rlike(obs.NUMERIC_CHARSET_PATTERN))
+    row = F.struct(*[F.col(c) for c in keep], *obs.parsed_columns(line))
+    parsed = recs.select(F.explode(F.array(row)).alias("_p"))
+    complete = None
+    for name, *_ in obs.NUMERIC_FIELDS:
+        c = F.col(f"_p.{name}").isNotNull()
+        complete = c if complete is None else complete & c
+    return parsed.filter(complete).select("_p.*")
 
 
 def quarantine_observation_lines(lines: DataFrame) -> DataFrame:
     """Every malformed record line with its reason ('short' or 'bad_number')."""
     recs = record_lines(lines)
     return (recs.select("file", "line_no", "line", obs.malformed_reason(F.col("line")).alias("reason"))
-            .filter(F.col("reason").isNotNull()))
+            .filter(F.col("reason").isNotNull())
+            .select("file", "line_no", strip_cr(F.col("line")).alias("line"), "reason"))
 
 
 def parse_stations(station_lines: DataFrame, keep: tuple[str, ...] = ("file", "line_no")) -> DataFrame:
