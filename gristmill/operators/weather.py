@@ -89,6 +89,21 @@ def parse_stations(station_lines: DataFrame, keep: tuple[str, ...] = ("file", "l
             .select(*keep, *st.station_columns(F.col("_f"))))
 
 
+def quarantine_station_lines(station_lines: DataFrame) -> DataFrame:
+    """Station lines left out of the station table, with the reason.
+
+    'header' for a header row (first field USAF, quoted or not), 'field_count'
+    for a row that does not split into exactly 11 CSV fields. Lines keep their
+    text with one trailing CR removed.
+    """
+    line = strip_cr(F.col("line"))
+    fields = st.csv_fields(line)
+    reason = (F.when(F.size(fields) != 11, F.lit("field_count"))
+              .when(st.unquote(fields.getItem(0)) == "USAF", F.lit("header")))
+    return (station_lines.select("file", "line_no", line.alias("line"), reason.alias("reason"))
+            .filter(F.col("reason").isNotNull()))
+
+
 def unique_stations(stations: DataFrame) -> DataFrame:
     """Stations whose id has exactly one valid row (duplicated ids are left out)."""
     fields = [c for c in st.STATION_FIELDS if c != "stationId"]

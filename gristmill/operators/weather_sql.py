@@ -109,3 +109,10 @@ SELECT stationCity AS country, year, count(DISTINCT stationId) AS stations,
        min(CASE WHEN minTemp <> 9999.9 THEN minTemp END) AS min_temp,
        {_mean("CASE WHEN meanTemp <> 9999.9 THEN meanTemp END")} AS mean_temp
 FROM enriched GROUP BY stationCity, year"""
+
+QUARANTINE_STATION_LINES = "WITH " + STATIONS_CTE + """
+SELECT s.file, s.line_no,
+       CASE WHEN suffix(s.line, chr(13)) THEN substr(s.line, 1, length(s.line) - 1) ELSE s.line END AS line,
+       CASE WHEN len(r.f) <> 11 THEN 'field_count' ELSE 'header' END AS reason
+FROM station_lines s JOIN sraw r USING (file, line_no)
+WHERE len(r.f) <> 11 OR r.f[1] = 'USAF'"""

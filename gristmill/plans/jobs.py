@@ -55,6 +55,7 @@ def weather_pipeline(spark: SparkSession, observations: str, stations: str, outp
 
     Writes under ``output``: ``enriched`` (Snappy Parquet, 40 fields in order),
     ``quarantine`` (malformed observation lines with file, line and reason),
+    ``station_quarantine`` (station lines left out, with reason),
     ``join_violations`` and ``yearly_report`` (computed from the written
     Parquet, as ``year<TAB>observations<TAB>max_temp<TAB>mean_temp``).
     """
@@ -63,13 +64,16 @@ def weather_pipeline(spark: SparkSession, observations: str, stations: str, outp
     st_lines = read_lines(spark, stations)
     parsed = w.parse_observations(obs_lines, keep=())
     parsed_stations = w.parse_stations(st_lines, keep=())
-    paths = {name: f"{out}/{name}" for name in ("enriched", "quarantine", "join_violations", "yearly_report")}
+    paths = {name: f"{out}/{name}" for name in ("enriched", "quarantine", "station_quarantine",
+                                                 "join_violations", "yearly_report")}
 
     enriched = w.enrich_observations(parsed, parsed_stations, on_orphan=on_orphan)
     replace_output(spark, paths["enriched"], lambda p: formats.write_parquet(enriched.select(
         *[F.col(f.name).cast(f.dataType) for f in ENRICHED_SCHEMA.fields]), p, compression="snappy"))
     replace_output(spark, paths["quarantine"],
                    lambda p: formats.write_parquet(w.quarantine_observation_lines(obs_lines), p))
+    replace_output(spark, paths["station_quarantine"],
+                   lambda p: formats.write_parquet(w.quarantine_station_lines(st_lines), p))
     replace_output(spark, paths["join_violations"],
                    lambda p: formats.write_parquet(w.join_violations(parsed, parsed_stations), p))
     report = w.yearly_report(formats.read_parquet(spark, paths["enriched"], ENRICHED_SCHEMA))
@@ -110,10 +114,14 @@ def word_count_sharded(spark: SparkSession, source: str, output: str, shards: in
 
 
 def word_count_by_directory(spark: SparkSession, source: str, output: str) -> None:
-    """One output directory per source directory, ``word<TAB>count`` lines sorted by word."""
+    """One output directory per source directory, ``word<TAB>count`` lines sorted by word in each file.
+
+    The counts stay partitioned by (directory, word), so a large directory is
+    written by many tasks, each adding one sorted file to it.
+    """
     counts = t.word_count_by_directory(read_text(spark, source))
     line = F.concat(F.col("word"), F.lit("\t"), F.col("count").cast("string"))
-    (counts.repartition("directory").sortWithinPartitions("directory", "word")
+    (counts.sortWithinPartitions("directory", "word")
      .select("directory", line.alias("value")).write.mode("errorifexists").partitionBy("directory").text(output))
 
 

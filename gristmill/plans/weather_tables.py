@@ -35,6 +35,10 @@ def quarantine_observation_lines(spark: SparkSession, tables_dir: str) -> DataFr
     return w.quarantine_observation_lines(read_table(spark, tables_dir, "gsod_lines"))
 
 
+def quarantine_station_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return w.quarantine_station_lines(read_table(spark, tables_dir, "station_lines"))
+
+
 def enrich_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enriched(spark, tables_dir)
 

@@ -75,6 +75,8 @@ def test_stations_csv(spark):
     assert out["010002-99999"].stationName == 'SAY "HI"'
     assert out["010001-99999"].stationState == "" and out["010001-99999"].stationICAO == ""
     assert out["010001-99999"].stationCity == "ZZ"
+    rejected = {r.line_no: r.reason for r in w.quarantine_station_lines(lines_df(spark, rows)).collect()}
+    assert rejected == {1: "header", 3: "header", 5: "field_count", 6: "field_count"}
 
 
 def _fixture(spark):
