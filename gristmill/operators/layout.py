@@ -14,14 +14,18 @@ def part_number() -> Column:
     return F.regexp_extract(F.col("_metadata.file_name"), r"part-(\d+)", 1).cast("int")
 
 
-def write_routed(df: DataFrame, route: str, key: str, value: str, output: str, files_per_route: int = 1,
+def write_routed(df: DataFrame, route: str, key: str, value: str, output: str, partitions: int | None = None,
                  compression: str = "none") -> None:
     """Write ``key<TAB>value`` lines into one output directory per ``route`` value.
 
-    Rows are range-partitioned by (route, key) and sorted within partitions,
-    so each route's files, in name order, hold its keys in ascending order.
+    Rows are range-partitioned by (route, key) over ``partitions`` ranges (by
+    default the session's shuffle partitions) and sorted within each, so every
+    route's files, taken in name order, hold its keys in ascending order and
+    are written by many tasks at once.
     """
-    ordered = df.repartitionByRange(files_per_route, route, key).sortWithinPartitions(route, key)
+    ranged = (df.repartitionByRange(partitions, route, key) if partitions
+              else df.repartitionByRange(route, key))
+    ordered = ranged.sortWithinPartitions(route, key)
     k, v = F.col(key).cast("string"), F.col(value).cast("string")
     (ordered.select(route, F.concat(k, F.lit("\t"), v).alias("value"))
      .write.mode("errorifexists").option("compression", compression).partitionBy(route).text(output))
