@@ -9,7 +9,7 @@ from gristmill.functions.observations import INDICATOR_START, INDICATORS, NUMERI
 _DEC = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
 _INT = r"[+-]?[0-9]+"
 
-_checks = " AND ".join(
+_number_checks = " AND ".join(
     f"regexp_full_match(trim(substr(line, {s}, {w})), '{_DEC if k == 'double' else _INT}')"
     for _, s, w, k, _ in NUMERIC_FIELDS)
 _exprs = {n: f"CAST(trim(substr(line, {s}, {w})) AS {'DOUBLE' if k == 'double' else 'INTEGER'})"
@@ -35,7 +35,7 @@ obs AS (
     substr(line, 15, 4) AS year, substr(line, 15, 6) AS month, substr(line, 15, 8) AS day,
     {_values}
   FROM rec2
-  WHERE length(line) >= 138 AND {_checks})"""
+  WHERE length(line) >= 138 AND {_number_checks})"""
 
 # Valid station rows: exactly 11 CSV fields, first field not USAF.
 STATIONS_CTE = r"""
