@@ -35,9 +35,10 @@ def number_lines(scan: DataFrame) -> DataFrame:
 
     Lines of one split are read in order by one task, so their ids are
     consecutive. A small aggregate gives each split its first id and line count;
-    a running sum over the splits of a file gives the lines before it. Only
-    that per-split table (one row per split, bounded by input size over split
-    size) is joined back, never the lines themselves.
+    a running sum over the splits of a file gives the lines before it. That
+    per-split table (one row per split) is joined back; adaptive execution
+    broadcasts it once its measured size is under the broadcast threshold, so
+    the lines are not shuffled unless the split count is very large.
     """
     blocks = scan.groupBy("_path", "_blk").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = F.sum("_n").over(Window.partitionBy("_path").orderBy("_blk")
