@@ -24,10 +24,11 @@ log = logging.getLogger(__name__)
 
 MISSING_TEMP = 9999.9
 
-# Stations are broadcast to the observation scan only below this many rows;
-# above it the join shuffles both sides and adaptive execution splits the
-# partitions of hot stations.
-BROADCAST_STATION_ROWS = 2_000_000
+# Stations are broadcast to the observation scan only up to this many rows
+# (about 150 bytes each, so at most some 75 MB sent to every executor); above
+# it the join shuffles both sides and adaptive execution splits the partitions
+# of hot stations.
+BROADCAST_STATION_ROWS = 500_000
 
 
 def record_lines(lines: DataFrame) -> DataFrame:
@@ -214,6 +215,16 @@ def yearly_report(enriched: DataFrame) -> DataFrame:
     )
 
 
+def station_yearly_summary(enriched: DataFrame) -> DataFrame:
+    """Per station and year: joined rows, temperature extremes and exact mean (nulls when none)."""
+    return enriched.groupBy("stationId", "year").agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.max(F.when(_present("maxTemp"), F.col("maxTemp"))).alias("max_temp"),
+        F.min(F.when(_present("minTemp"), F.col("minTemp"))).alias("min_temp"),
+        exact_mean(F.when(_present("meanTemp"), F.col("meanTemp"))).alias("mean_temp"),
+    )
+
+
 def yearly_stats_by_country(enriched: DataFrame) -> DataFrame:
     """Per country code (stationCity holds CTRY) and year: stations and temperature extremes."""
     return (enriched.groupBy(F.col("stationCity").alias("country"), "year").agg(

@@ -116,3 +116,10 @@ SELECT s.file, s.line_no,
        CASE WHEN len(r.f) <> 11 THEN 'field_count' ELSE 'header' END AS reason
 FROM station_lines s JOIN sraw r USING (file, line_no)
 WHERE len(r.f) <> 11 OR r.f[1] = 'USAF'"""
+
+STATION_YEARLY_SUMMARY = "WITH " + ENRICHED_CTE + f"""
+SELECT stationId, year, count(*) AS observations,
+       max(CASE WHEN maxTemp <> 9999.9 THEN maxTemp END) AS max_temp,
+       min(CASE WHEN minTemp <> 9999.9 THEN minTemp END) AS min_temp,
+       {_mean("CASE WHEN meanTemp <> 9999.9 THEN meanTemp END")} AS mean_temp
+FROM enriched GROUP BY stationId, year"""

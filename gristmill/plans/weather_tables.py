@@ -68,6 +68,10 @@ def weather_yearly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return w.yearly_report(enriched(spark, tables_dir))
 
 
+def station_yearly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return w.station_yearly_summary(enriched(spark, tables_dir))
+
+
 def yearly_stats_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return w.yearly_stats_by_country(enriched(spark, tables_dir))
 
