@@ -3,6 +3,8 @@
 import gzip
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from gristmill.operators import text as t
@@ -37,13 +39,14 @@ def test_word_count_survives_restart(spark, tmp_dir):
     assert got == {"x": 3, "y": 1, "z": 1}
 
 
-def test_dedup_first_file_once(spark, tmp_dir):
+@pytest.mark.parametrize("per_trigger", [1, None])
+def test_dedup_first_file_once(spark, tmp_dir, per_trigger):
     src, table, ck = f"{tmp_dir}/in", f"{tmp_dir}/seen", f"{tmp_dir}/ck"
     _land(src, "logs/a.txt", "10.0.0.1\n10.0.0.2 \n", 1000)
     _land(src, "logs/b.txt", "10.0.0.1\n\n", 1001)
-    _run(ts.start_dedup(spark, src, table, ck, max_files_per_trigger=1))
-    _land(src, "logs/c.txt", "10.0.0.2 \n10.0.0.3\n", 2000)
-    _run(ts.start_dedup(spark, src, table, ck, max_files_per_trigger=1))
+    _run(ts.start_dedup(spark, src, table, ck, max_files_per_trigger=per_trigger))
+    _land(src, "logs/c.txt", "10.0.0.2 \n10.0.0.3\n10.0.0.1\n", 2000)
+    _run(ts.start_dedup(spark, src, table, ck, max_files_per_trigger=per_trigger))
     got = sorted(tuple(r) for r in ts.emitted_lines(spark, table).collect())
     assert got == [("", "logs/b.txt"), ("10.0.0.1", "logs/a.txt"), ("10.0.0.2 ", "logs/a.txt"),
                    ("10.0.0.3", "logs/c.txt")]
