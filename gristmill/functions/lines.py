@@ -20,7 +20,3 @@ def directory_of(path: Column) -> Column:
     """The path up to (not including) the last '/'; '' when there is none."""
     return F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
 
-
-def base_name(path: Column) -> Column:
-    """The last path component."""
-    return F.regexp_extract(path, r"([^/]*)$", 1)

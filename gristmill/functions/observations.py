@@ -55,14 +55,6 @@ OBSERVATION_FIELDS = [
     "totalPrecipitation", "totalPrecipitationFlag", "snowDepth",
 ] + INDICATORS
 
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-
-
-def _field(line: Column, start: int, width: int) -> Column:
-    return F.trim(line.substr(start, width))
-
-
 def is_header(line: Column) -> Column:
     return line.startswith(HEADER_PREFIX)
 
