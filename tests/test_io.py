@@ -222,3 +222,15 @@ def test_write_files_exact_bytes_even_for_gz_names(spark, tmp_dir):
     assert write_files(df, tmp_dir).count() == 1
     data = open(f"{tmp_dir}/x/y.gz", "rb").read()
     assert hashlib.md5(data).hexdigest() == hashlib.md5(payload).hexdigest()
+
+
+def test_decompressed_size_bounded_and_tolerant():
+    big = os.urandom(100_000) + b"a" * 3_000_000
+    assert fo.decompressed_size("gzip", gzip.compress(big)) == len(big)
+    assert fo.decompressed_size("gzip", gzip.compress(b"ab") + gzip.compress(b"cde")) == 5
+    assert fo.decompressed_size("bzip2", bz2.compress(big)) == len(big)
+    assert fo.decompressed_size("deflate", zlib.compress(big)) == len(big)
+    assert fo.decompressed_size("none", b"xyz") == 3
+    # deliberately corrupted archives
+    assert fo.decompressed_size("gzip", gzip.compress(big)[:500]) is None
+    assert fo.decompressed_size("bzip2", b"BZh9garbage") is None
