@@ -139,8 +139,11 @@ def test_whole_files_keep_empty_and_exact_bytes(spark, tmp_dir):
     files = {"a/one.bin": os.urandom(300), "a/empty.txt": b"", "b/c/two.txt.gz": gzip.compress(b"hello")}
     for k, v in files.items():
         _write(root, k, v)
-    got = {r.path: (r.length, bytes(r.content)) for r in read_whole_files(spark, root).collect()}
+    rows = read_whole_files(spark, root).collect()
+    got = {r.path: (r.length, bytes(r.content)) for r in rows}
     assert got == {k: (len(v), v) for k, v in files.items()}
+    stamp = {r.path: r.modified_at for r in rows}["a/empty.txt"]
+    assert abs(stamp.timestamp() - os.path.getmtime(f"{root}/a/empty.txt")) < 2
 
 
 def test_pack_unpack_round_trip(spark, tmp_dir):
