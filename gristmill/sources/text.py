@@ -92,21 +92,6 @@ def read_text_offsets(spark: SparkSession, path: str, root: str | None = None) -
                     F.make_valid_utf8(line).alias("line")))
 
 
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    """Every file under ``path`` (recursively), as qualified paths, through the Hadoop FileSystem API."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    it = fs.listFiles(hpath, True)
-    out = []
-    while it.hasNext():
-        st = it.next()
-        name = st.getPath().getName()
-        if not (name.startswith("_") or name.startswith(".")):
-            out.append(st.getPath().toString())
-    return sorted(out)
-
-
 def write_text(df: DataFrame, path: str, compression: str = "none", mode: str = "errorifexists") -> None:
     """Write a single string column as text lines, each ended by LF, with a Hadoop codec."""
     df.write.mode(mode).option("compression", compression).text(path)
