@@ -62,25 +62,59 @@ def scan_columns() -> list:
             F.monotonically_increasing_id().alias("_id"), F.make_valid_utf8(F.col("value")).alias("line")]
 
 
+def _in_split_offsets(batches):
+    """Arrow batches of one task, in scan order, gain ``_within``: the bytes of the
+    earlier lines of the same split (each line's UTF-8 bytes plus its LF).
+
+    A split's lines are contiguous in the task, so an exclusive running sum that
+    restarts where (file, split) changes gives the offset inside the split; the
+    running total carries over batch boundaries.
+    """
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    last_key, carry = None, 0
+    for batch in batches:
+        n = batch.num_rows
+        if n == 0:
+            yield batch.append_column("_within", pa.array([], pa.int64()))
+            continue
+        path, blk = batch.column("_path"), batch.column("_blk")
+        nbytes = pc.add(pc.binary_length(pc.cast(batch.column("value"), pa.binary())), 1)
+        nbytes = nbytes.to_numpy(zero_copy_only=False).astype(np.int64)
+        changed = np.ones(n, dtype=bool)
+        if n > 1:
+            diff = pc.or_(pc.not_equal(path.slice(1), path.slice(0, n - 1)),
+                          pc.not_equal(blk.slice(1), blk.slice(0, n - 1)))
+            changed[1:] = diff.to_numpy(zero_copy_only=False)
+        changed[0] = (path[0].as_py(), blk[0].as_py()) != last_key
+        before = np.cumsum(nbytes) - nbytes
+        start = np.maximum.accumulate(np.where(changed, np.arange(n), 0))
+        within = before - before[start]
+        if not changed[0]:
+            within[start == 0] += carry
+        carry = int(within[-1] + nbytes[-1])
+        last_key = (path[n - 1].as_py(), blk[n - 1].as_py())
+        yield batch.append_column("_within", pa.array(within, pa.int64()))
+
+
 def read_text_offsets(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
     """``(file, offset, line)``: each line with the byte offset where it starts in its file.
 
     Files are split at LF only, so a CR before the LF stays in the raw line and
     counts towards later offsets; the returned line has it removed. Lines tile
     their file, so a line's offset is the byte total of the earlier splits of
-    the file plus the bytes before it in its own split. The in-split running
-    sum is a window over one split (bounded by the split size).
+    the file plus the bytes before it in its own split. The in-split part is a
+    running sum inside each task (Arrow batches, no shuffle); the per-split
+    totals are a small aggregate joined back like the line numbers.
     """
     base = qualified(spark, root or path)
     scan = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
             .select(F.col("_metadata.file_path").alias("_path"),
-                    F.col("_metadata.file_block_start").alias("_blk"),
-                    F.monotonically_increasing_id().alias("_id"),
-                    (F.octet_length("value") + 1).alias("_bytes"), F.col("value")))
-    in_split = F.sum("_bytes").over(Window.partitionBy("_path", "_blk").orderBy("_id")
-                                    .rowsBetween(Window.unboundedPreceding, -1))
-    lines = scan.select("_path", "_blk", "value", F.coalesce(in_split, F.lit(0)).alias("_within"))
-    splits = scan.groupBy("_path", "_blk").agg(F.sum("_bytes").alias("_b"))
+                    F.col("_metadata.file_block_start").alias("_blk"), F.col("value")))
+    lines = scan.mapInArrow(_in_split_offsets, "_path string, _blk bigint, value string, _within bigint")
+    splits = scan.groupBy("_path", "_blk").agg(F.sum(F.octet_length("value") + 1).alias("_b"))
     before = F.sum("_b").over(Window.partitionBy("_path").orderBy("_blk")
                               .rowsBetween(Window.unboundedPreceding, -1))
     splits = splits.select("_path", "_blk", F.coalesce(before, F.lit(0)).alias("_before"))

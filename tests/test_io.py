@@ -121,11 +121,13 @@ def test_line_numbers_do_not_depend_on_split_size(spark, tmp_dir):
     rows = [f"line {i} " + "x" * (i % 37) for i in range(3000)]
     _write(root, "f.txt", ("\n".join(rows) + "\n").encode())
     spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     try:
         got = read_lines(spark, root).orderBy("line_no").collect()
         offsets = read_text_offsets(spark, root).orderBy("offset").collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert [r.line for r in got] == rows and [r.line_no for r in got] == list(range(1, 3001))
     expect, pos = [], 0
     for r in rows:
