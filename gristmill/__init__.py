@@ -13,4 +13,13 @@ Subpackages:
 * ``streaming`` - Structured Streaming versions of the incremental jobs.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions of this package that run inside tasks (Arrow batch functions,
+# pandas UDFs) travel to the executors by value, so executors need no
+# installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]

@@ -10,12 +10,15 @@ def _norm(uri: str) -> str:
     return "file:/" + uri[len("file:///"):] if uri.startswith("file:///") else uri
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` as the fully qualified URI Spark reports in ``_metadata.file_path``."""
+def qualified(spark: SparkSession, path: str, encoded: bool = True) -> str:
+    """``path`` fully qualified: as a percent-encoded URI (the form of
+    ``_metadata.file_path`` and ``inputFiles()``), or as a raw Hadoop path string
+    (the form of the ``binaryFile`` source's ``path`` column)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return _norm(fs.makeQualified(p).toUri().toString()).rstrip("/")
+    q = fs.makeQualified(p)
+    return _norm(q.toUri().toString() if encoded else q.toString()).rstrip("/")
 
 
 def percent_decode(text: Column) -> Column:
@@ -23,9 +26,13 @@ def percent_decode(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def relative_to(path: Column, base: str) -> Column:
-    """The decoded part of a scanned file URI below ``base`` (no leading '/')."""
+def relative_to(path: Column, base: str, encoded: bool = True) -> Column:
+    """The part of a file path below ``base`` (no leading '/').
+
+    ``encoded`` paths are percent-encoded URIs and are decoded; raw Hadoop path
+    strings are taken as they are, against a raw ``base``.
+    """
     norm = F.regexp_replace(path, "^file:///", "file:/")
     prefix = _norm(base) + "/"
     rel = F.when(norm.startswith(prefix), norm.substr(len(prefix) + 1, 1 << 30)).otherwise(path)
-    return percent_decode(rel)
+    return percent_decode(rel) if encoded else rel

@@ -239,3 +239,31 @@ def test_decompressed_size_bounded_and_tolerant():
     # deliberately corrupted archives
     assert fo.decompressed_size("gzip", gzip.compress(big)[:500]) is None
     assert fo.decompressed_size("bzip2", b"BZh9garbage") is None
+
+
+def test_names_with_spaces_percent_and_plus(spark, tmp_dir):
+    root = f"{tmp_dir}/n"
+    _write(root, "d x/a b%41+c.txt", b"one\n")
+    _write(root, "d x/e m%20pty.txt", b"")
+    whole = {r.path: r.length for r in read_whole_files(spark, root).collect()}
+    assert whole == {"d x/a b%41+c.txt": 4, "d x/e m%20pty.txt": 0}
+    assert [(r.file, r.line) for r in read_lines(spark, root).collect()] == [("d x/a b%41+c.txt", "one")]
+
+
+def test_task_functions_need_no_installed_package(tmp_dir):
+    import subprocess
+    import sys
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    _write(tmp_dir, "in/f.txt.gz", gzip.compress(b"a\nbb\n"))
+    code = (f"import sys; sys.path.insert(0, {repo!r})\n"
+            "from gristmill.session import build_session\n"
+            "from gristmill.sources.text import read_text_offsets\n"
+            "from gristmill.sources.files import read_whole_files\n"
+            "s = build_session(master='local[2]')\n"
+            f"print(sorted(tuple(r) for r in read_text_offsets(s, {tmp_dir + '/in'!r}).collect()))\n"
+            f"print(read_whole_files(s, {tmp_dir + '/in'!r}).count())\n")
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    r = subprocess.run([sys.executable, "-c", code], cwd=tmp_dir, env=env, capture_output=True, text=True,
+                       timeout=300)
+    assert r.returncode == 0, r.stderr[-2000:]
+    assert r.stdout.splitlines() == ["[('f.txt.gz', 0, 'a'), ('f.txt.gz', 2, 'bb')]", "1"]
