@@ -1,7 +1,7 @@
 """Command line for the path-to-path jobs.
 
-    spark-submit -m gristmill.plans.cli weather --observations gsod/ --stations meta/ --output out/
-    python -m gristmill.plans.cli word-count-routed --input text/ --output counts/
+    PYTHONPATH=. spark-submit gristmill/plans/cli.py weather --observations gsod/ --stations meta/ --output out/
+    python -m gristmill.plans.cli --master 'local[8]' word-count-routed --input text/ --output counts/
 
 Run with ``--master`` to start a session of your own; under spark-submit the
 submitted session is used.
