@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gristmill.functions import observations as obs
@@ -147,6 +147,44 @@ def enrich_observations(observations: DataFrame, stations: DataFrame, on_orphan:
     return joined.select(*st.STATION_FIELDS, *obs_cols)
 
 
+def station_periods(stations: DataFrame) -> DataFrame:
+    """Valid station rows with the period each one is in force.
+
+    A row covers the days from its BEGIN to its END (an empty BEGIN or END is
+    open). Where an id is listed more than once, a row's period ends before the
+    next row of that id by (BEGIN, END, file, line_no) begins, so every
+    (station, day) falls under at most one row. The window runs over the
+    station table only.
+    """
+    order = Window.partitionBy("stationId").orderBy("stationBeginTime", "stationEndTime", "_file", "_line")
+    begin = F.when(F.col("stationBeginTime") == "", F.lit("00000000")).otherwise(F.col("stationBeginTime"))
+    end = F.when(F.col("stationEndTime") == "", F.lit("99999999")).otherwise(F.col("stationEndTime"))
+    return (stations.withColumnRenamed("file", "_file").withColumnRenamed("line_no", "_line")
+            .withColumn("_from", begin).withColumn("_to", end)
+            .withColumn("_next", F.lead(begin).over(order))
+            .drop("_file", "_line"))
+
+
+def enrich_by_period(observations: DataFrame, stations: DataFrame,
+                     broadcast_max_rows: int | None = BROADCAST_STATION_ROWS) -> DataFrame:
+    """Join each observation to the station row in force on its day: 40 columns.
+
+    Unlike :func:`enrich_observations`, an id listed several times (a station
+    re-listed with another END) keeps its observations, each matched to the
+    row whose period covers the day; days outside every period give no row.
+    ``stations`` are parsed station rows with ``file`` and ``line_no``.
+    """
+    periods = station_periods(stations)
+    if broadcast_max_rows is not None:
+        periods = _checked_broadcast(periods, broadcast_max_rows)
+    obs_cols = [c for c in ENRICHED_COLUMNS if c not in st.STATION_FIELDS]
+    o, p = observations.alias("o"), periods.alias("p")
+    cond = ((F.col("o.stationId") == F.col("p.stationId")) & (F.col("o.day") >= F.col("p._from"))
+            & (F.col("o.day") <= F.col("p._to")) & (F.col("p._next").isNull() | (F.col("o.day") < F.col("p._next"))))
+    return o.join(p, cond, "inner").select(*[F.col(f"p.{c}") for c in st.STATION_FIELDS],
+                                            *[F.col(f"o.{c}") for c in obs_cols])
+
+
 def enrich_lines(gsod_lines: DataFrame, station_lines: DataFrame, **kwargs) -> DataFrame:
     """Raw observation and station lines straight to enriched rows."""
     return enrich_observations(parse_observations(gsod_lines, keep=()), parse_stations(station_lines, keep=()),

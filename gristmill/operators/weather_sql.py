@@ -123,3 +123,16 @@ SELECT stationId, year, count(*) AS observations,
        min(CASE WHEN minTemp <> 9999.9 THEN minTemp END) AS min_temp,
        {_mean("CASE WHEN meanTemp <> 9999.9 THEN meanTemp END")} AS mean_temp
 FROM enriched GROUP BY stationId, year"""
+
+ENRICH_BY_PERIOD = "WITH " + OBSERVATIONS_CTE + "," + STATIONS_CTE + """,
+periods AS (
+  SELECT *, CASE WHEN stationBeginTime = '' THEN '00000000' ELSE stationBeginTime END AS p_from,
+            CASE WHEN stationEndTime = '' THEN '99999999' ELSE stationEndTime END AS p_to,
+            lead(CASE WHEN stationBeginTime = '' THEN '00000000' ELSE stationBeginTime END)
+              OVER (PARTITION BY stationId ORDER BY stationBeginTime, stationEndTime, file, line_no) AS p_next
+  FROM stations)
+SELECT p.stationId, p.stationName, p.stationCity, p.stationState, p.stationICAO, p.stationLatitude,
+       p.stationLongitude, p.stationElev, p.stationBeginTime, p.stationEndTime,
+       o.* EXCLUDE (file, line_no, received_at, stationId)
+FROM obs o JOIN periods p ON o.stationId = p.stationId AND o.day >= p.p_from AND o.day <= p.p_to
+  AND (p.p_next IS NULL OR o.day < p.p_next)"""

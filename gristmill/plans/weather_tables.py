@@ -43,6 +43,11 @@ def enrich_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enriched(spark, tables_dir)
 
 
+def enrich_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    gsod, stations = _lines(spark, tables_dir)
+    return w.enrich_by_period(w.parse_observations(gsod, keep=()), w.parse_stations(stations))
+
+
 def join_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     gsod, stations = _lines(spark, tables_dir)
     return w.join_violations(w.parse_observations(gsod, keep=()), w.parse_stations(stations, keep=()))

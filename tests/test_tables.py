@@ -14,7 +14,7 @@ from tests.conftest import data_dir
 
 CASES = [(weather_tables, weather_sql, n) for n in (
     "parse_observations", "parse_stations", "quarantine_observation_lines", "quarantine_station_lines",
-    "enrich_observations",
+    "enrich_observations", "enrich_by_period",
     "join_violations", "max_temp_by_year", "min_temp_by_year", "avg_temp_by_year", "avg_temp_max_reported",
     "weather_yearly_report", "yearly_stats_by_country", "station_yearly_summary")] + [(climate_tables, climate_sql, n) for n in (
         "latest_station_days", "daily_temperature_anomalies", "precipitation_totals", "rolling_week_mean_temp",

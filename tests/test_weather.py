@@ -151,3 +151,17 @@ def test_country_stats(spark):
     df = _enriched(spark, [("2001", 50.0, 10.0, 1.0)]).withColumn("stationCity", F.lit(""))
     r = w.yearly_stats_by_country(df).first()
     assert (r.country, r.stations, r.max_temp, r.min_temp, r.mean_temp) == ("", 1, 50.0, 1.0, 10.0)
+
+
+def test_enrich_by_period_matches_the_row_in_force(spark):
+    stations = [station_line(usaf="100001", name="OLD", begin="19900101", end="20051231"),
+                station_line(usaf="100001", name="NEW", begin="20050101", end="20201231"),
+                station_line(usaf="100002", name="OPEN", begin="", end="")]
+    obs = [obs_line(usaf=100001, day=d) for d in ("19891231", "20040601", "20050601", "20201231", "20210101")]
+    obs.append(obs_line(usaf=100002, day="20200105"))
+    out = w.enrich_by_period(w.parse_observations(lines_df(spark, obs), keep=()),
+                             w.parse_stations(lines_df(spark, stations, "s.csv")))
+    got = sorted((r.stationId, r.day, r.stationName) for r in out.collect())
+    assert got == [("100001-99999", "20040601", "OLD"), ("100001-99999", "20050601", "NEW"),
+                   ("100001-99999", "20201231", "NEW"), ("100002-99999", "20200105", "OPEN")]
+    assert out.columns == ENRICHED_COLUMNS
