@@ -12,13 +12,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The table ``name`` stored as ``<tables_dir>/<name>.parquet``.
 
     A parsed line table stored in fewer splits than the session has cores is
-    dealt round-robin to all cores first, so parsing is not serialised behind a
-    single row group. Inputs with at least that many splits (any large input)
-    are read as they are.
+    hashed on (file, line_no) across all cores first, so parsing is not
+    serialised behind a single row group; hashing keeps retried tasks
+    deterministic without the sort a round-robin split needs. Inputs with at
+    least that many splits (any large input) are read as they are.
     """
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
     if name in PARSED_TABLES:
         cores = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
+            df = df.repartition(cores, "file", "line_no")
     return df
