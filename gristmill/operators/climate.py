@@ -123,6 +123,29 @@ def late_delivery_report(lines: DataFrame) -> DataFrame:
                                  F.max("received_at").alias("latest_received")))
 
 
+def late_revisions(observations: DataFrame) -> DataFrame:
+    """Station-days whose latest version came in a late file and replaced an on-time one.
+
+    A line is on time when its file was received by 31 January, 23:59:59, of
+    the year after the day's year. For each (stationId, day) the winner over all
+    lines is compared with the winner over on-time lines only (same preference
+    as :func:`latest_station_days`); rows where they differ are reported with
+    both versions. Both winners are keyed aggregates joined on (stationId, day).
+    """
+    deadline = F.make_timestamp_ntz(F.col("day").substr(1, 4).cast("int") + 1, F.lit(1), F.lit(31),
+                                    F.lit(23), F.lit(59), F.lit(59))
+    on_time = observations.filter(F.col("received_at") <= deadline)
+    latest = latest_station_days(observations)
+    before = latest_station_days(on_time).select(
+        "stationId", "day", F.col("file").alias("on_time_file"), F.col("line_no").alias("on_time_line_no"),
+        F.col("meanTemp").alias("on_time_mean_temp"))
+    joined = latest.join(before, ["stationId", "day"])
+    changed = (joined.file != joined.on_time_file) | (joined.line_no != joined.on_time_line_no)
+    return joined.filter(changed).select(
+        "stationId", "day", "on_time_file", "on_time_mean_temp", F.col("file").alias("late_file"),
+        F.col("received_at").alias("late_received_at"), F.col("meanTemp").alias("late_mean_temp"))
+
+
 def station_coverage(observations: DataFrame) -> DataFrame:
     """Per station: first and last day, distinct days, lines, files and lines missing meanTemp."""
     return observations.groupBy("stationId").agg(

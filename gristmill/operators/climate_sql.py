@@ -91,3 +91,15 @@ SELECT stationId, substr(day, 1, 4) AS year, count(*) AS days,
   count(*) FILTER (WHERE snow) AS snow_days, count(*) FILTER (WHERE hail) AS hail_days,
   count(*) FILTER (WHERE thunder) AS thunder_days, count(*) FILTER (WHERE tornado) AS tornado_days
 FROM per_day GROUP BY stationId, substr(day, 1, 4)"""
+
+LATE_REVISIONS = "WITH " + LATEST_CTE + """,
+on_time AS (
+  SELECT stationId, day, file, line_no, meanTemp
+  FROM (SELECT *, row_number() OVER (PARTITION BY stationId, day
+                                     ORDER BY received_at DESC, file DESC, line_no DESC) AS rn
+        FROM obs WHERE received_at <= make_timestamp(CAST(substr(day, 1, 4) AS INTEGER) + 1, 1, 31, 23, 59, 59))
+  WHERE rn = 1)
+SELECT l.stationId, l.day, o.file AS on_time_file, o.meanTemp AS on_time_mean_temp, l.file AS late_file,
+       l.received_at AS late_received_at, l.meanTemp AS late_mean_temp
+FROM latest l JOIN on_time o USING (stationId, day)
+WHERE l.file <> o.file OR l.line_no <> o.line_no"""

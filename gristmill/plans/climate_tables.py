@@ -41,6 +41,10 @@ def station_longest_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return c.station_longest_gap(observations(spark, tables_dir))
 
 
+def late_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return c.late_revisions(observations(spark, tables_dir))
+
+
 def late_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return c.late_delivery_report(read_table(spark, tables_dir, "gsod_lines"))
 

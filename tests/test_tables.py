@@ -18,7 +18,7 @@ CASES = [(weather_tables, weather_sql, n) for n in (
     "join_violations", "max_temp_by_year", "min_temp_by_year", "avg_temp_by_year", "avg_temp_max_reported",
     "weather_yearly_report", "yearly_stats_by_country", "station_yearly_summary")] + [(climate_tables, climate_sql, n) for n in (
         "latest_station_days", "daily_temperature_anomalies", "precipitation_totals", "rolling_week_mean_temp",
-        "station_longest_gap", "late_delivery_report", "station_coverage", "monthly_station_means",
+        "station_longest_gap", "late_delivery_report", "late_revisions", "station_coverage", "monthly_station_means",
         "hottest_days_per_station", "field_missing_rates", "weather_event_days")] + [
     (text_tables, text_sql, n) for n in (
         "word_count", "word_count_by_directory", "word_document_frequency", "top_words", "line_count",
