@@ -165,3 +165,31 @@ def test_enrich_by_period_matches_the_row_in_force(spark):
     assert got == [("100001-99999", "20040601", "OLD"), ("100001-99999", "20050601", "NEW"),
                    ("100001-99999", "20201231", "NEW"), ("100002-99999", "20200105", "OPEN")]
     assert out.columns == ENRICHED_COLUMNS
+
+
+_text = st.text(alphabet=st.sampled_from(list('AZaz09 ,"-+.éΩ')), max_size=12)
+
+
+@settings(max_examples=40, deadline=None)
+@given(rows=st.lists(st.lists(_text, min_size=10, max_size=12), min_size=1, max_size=6),
+       long_name=st.booleans())
+def test_station_csv_matches_csv_module(spark, rows, long_name):
+    import csv
+    import io
+
+    lines = []
+    for fields in rows:
+        if long_name and len(fields) > 2:
+            fields = [fields[0], fields[1], "N" * 3000 + fields[2]] + fields[3:]
+        buf = io.StringIO()
+        csv.writer(buf, quoting=csv.QUOTE_ALL, lineterminator="").writerow(fields)
+        lines.append((buf.getvalue(), fields))
+    df = lines_df(spark, [line for line, _ in lines])
+    got = {r.line_no: tuple(r)[2:] for r in w.parse_stations(df).collect()}
+    expect = {}
+    for i, (line, fields) in enumerate(lines):
+        parsed = next(csv.reader([line]))
+        assert parsed == fields
+        if len(parsed) == 11 and parsed[0] != "USAF":
+            expect[i + 1] = (parsed[0] + "-" + parsed[1], *parsed[2:])
+    assert got == expect
