@@ -1,5 +1,8 @@
 """Tokens, counts, dedup, addresses and the score jobs."""
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from gristmill.operators import sketches as sk
 from gristmill.operators import text as t
 from tests.conftest import lines_df
@@ -92,3 +95,28 @@ def test_approx_distinct_addresses_scopes(spark):
                                "file string, line_no bigint, line string")
     out = {r.directory: r.addresses for r in sk.approx_distinct_addresses(df).collect()}
     assert out == {"logs/a": 2, "logs/b": 1, "*": 2}
+
+
+@settings(max_examples=30, deadline=None)
+@given(items=st.lists(st.tuples(st.text(alphabet="abAB \t", max_size=4),
+                                st.one_of(st.integers(-2 ** 40, 2 ** 40).map(str),
+                                          st.text(alphabet="0123456789+- x\t", max_size=12)),
+                                st.sampled_from(["", " ", "  "])), min_size=1, max_size=8))
+def test_score_rules_match_plain_python(spark, items):
+    import re
+
+    lines = [f"{name}\t{pad}{score}{pad}" for name, score, pad in items]
+    expect = {}
+    for i, line in enumerate(lines):
+        if all(ord(ch) <= 32 for ch in line):
+            reason = "blank"
+        elif "\t" not in line:
+            reason = "no_tab"
+        else:
+            rest = line.split("\t", 1)[1].strip(" ")
+            ok = re.fullmatch(r"[+-]?[0-9]+", rest) and -2 ** 31 <= int(rest) < 2 ** 31
+            reason = None if ok else "bad_score"
+        if reason:
+            expect[i + 1] = reason
+    got = {r.line_no: r.reason for r in t.score_rejects(lines_df(spark, lines)).collect()}
+    assert got == expect
