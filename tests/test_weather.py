@@ -36,6 +36,7 @@ def test_headers_blank_lines_and_cr(spark):
 
 def test_quarantine_reasons(spark):
     good = obs_line(mean=-12.5, stp=999.9)
+    # made-up lines, deliberately cut short or corrupted with a letter O in a number
     bad_number = good[:26] + "O" + good[27:]
     df = lines_df(spark, [good, good[:137], good[:90], bad_number, "   "])
     q = {r.line_no: r.reason for r in w.quarantine_observation_lines(df).collect()}
@@ -61,6 +62,7 @@ def test_parse_inverts_render(spark, mean, tmax, prcp, count):
 
 
 def test_stations_csv(spark):
+    # made-up station rows, including deliberately broken ones (10 and 12 fields)
     rows = [
         STATION_HEADER,
         station_line(usaf="010001", name="A, B AND C"),
