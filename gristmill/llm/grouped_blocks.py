@@ -18,9 +18,9 @@ def pair_blocks(rows: DataFrame, group: str, member: str, most: int) -> DataFram
     A group of up to ``most`` rows is one cell. A larger one is cut into blocks
     by a hash of ``member``, and each two blocks meet in a cell of their own,
     with ``side`` telling the blocks apart (0 and 1; both 0 within a block), so
-    no task ever holds more than about twice ``most`` rows of a group.
+    no task ever holds more than about twice ``most`` rows of a group. ``rows``
+    is read twice, once to count the groups.
     """
-    rows = stored(rows, "grouped")
     sizes = rows.groupBy(group).agg(F.ceil(F.count("*") / most).cast("int").alias("n_blocks"))
     sizes = stored(sizes.where("n_blocks > 1"), "large-groups")
     n = F.coalesce("n_blocks", F.lit(1))

@@ -25,7 +25,7 @@ NGRAM = 5
 SIMILARITY = 0.8
 RECALL = 0.9999        # of pairs at exactly SIMILARITY; higher above it
 MAX_HASHES = 128       # MinHash values computed for a text
-GROUP_ROWS = 2048      # texts compared with each other in one task at a time
+GROUP_ROWS = 512       # texts compared with each other in one task at a time
 
 # Lower-cases ASCII letters and turns other ASCII characters but digits into spaces.
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or 48 <= c <= 57 or c >= 128 else 32
@@ -206,6 +206,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
                   .join(sets.select(F.col("id").alias("node"), "set_key", "weight"), "node"))
     compared = _with_grams(candidates.join(texts.withColumnRenamed("doc_id", "node"), "node")
                            .select(F.col("node").alias("id"), "group", "weight", "text"))
+    compared = stored(compared, "compared-sets")
     found = stored(compare_groups(compared, "group", "id", GROUP_ROWS, _similar(similarity)), "ngram-links")
     classes = components(found.select(F.col("member").alias("a"), F.col("least").alias("b")))
     links = found.groupBy(F.col("member").alias("id")).agg(F.sum("links").alias("links"))
