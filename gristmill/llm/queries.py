@@ -6,10 +6,14 @@ vector or record, with digests in place of long results so that runs compare eas
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gristmill.llm import bpe_chunks, decontaminate, language_id, line_templates, ngram_join
+from gristmill.llm import (bpe_chunks, decontaminate, language_id, line_templates, ngram_join, secret_scan, token_files,
+                           trie_counts, vector_links)
+from gristmill.session import work_dir
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -49,3 +53,36 @@ def near_duplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lines_without_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text without recurring lines."""
     return line_templates.drop_recurring_lines(table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and component of every embedding, whatever its label."""
+    return vector_links.near_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place, length and checksum of every document's ids, read back from the token files."""
+    path = work_dir(spark, "token-files")
+    token_files.write_tokens(table(spark, tables_dir, "documents"), path)
+    return token_files.read_tokens(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def _is_kind(kind: int) -> Callable[[Column], Column]:
+    return lambda span: span["kind"] == kind
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document."""
+    found = secret_scan.find_secrets(table(spark, tables_dir, "documents"))
+    base = F.filter("spans", lambda s: s["kind"] < secret_scan.KINDS.index("random"))
+    return found.select(
+        "doc_id", *(F.size(F.filter("spans", _is_kind(k))).cast("long").alias(f"n_{name}")
+                    for k, name in enumerate(secret_scan.KINDS)),
+        F.sha2(secret_scan.joined(base).cast("binary"), 256).alias("base_sha256"),
+        secret_scan.joined(F.col("spans")).alias("spans"))
+
+
+def unigram_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens and words of every document."""
+    return trie_counts.token_counts(table(spark, tables_dir, "documents"))
