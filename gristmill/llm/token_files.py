@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from gristmill.llm.bpe_chunks import blocks
 from gristmill.llm.word_codes import WordEncoder, default_tokenizer, per_worker, read_tokenizer
 
-BLOCK_CHARS = 2_000_000   # characters of text in a block, or one longer document
+BLOCK_CHARS = 4_000_000   # characters of text in a block, or one longer document
 MIN_USES = 4              # occurrences that make a rule pay
 MAX_ROUNDS = 12
+SLOT_BITS = 19
 MIN_SAVING = 0.01         # share of the sequence a round must save to go on
 END = 1                   # id after each document
 
@@ -41,26 +42,23 @@ def compress(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray
             break
         top = first_symbol + len(rules)
         pairs = sequence[:-1] * top + sequence[1:]
-        # a cheap count by hash leaves few places where a frequent pair can be
-        slot = ((pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(42)).astype(np.int64)
-        likely = np.flatnonzero(np.bincount(slot, minlength=1 << 22)[slot] >= MIN_USES)
-        _, kind, uses = np.unique(pairs[likely], return_inverse=True, return_counts=True)
-        likely = likely[uses[kind] >= MIN_USES]
-        if not len(likely):
-            break
-        run = np.concatenate([[0], np.flatnonzero(np.diff(likely) > 1) + 1])
+        # Each slot of a hash table counts one pair; pairs that lose theirs wait for a later round.
+        slot = ((pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        owner = np.zeros(1 << SLOT_BITS, np.int64)
+        owner[slot] = pairs
+        counted = owner[slot] == pairs
+        uses = np.bincount(slot[counted], minlength=len(owner))
+        likely = np.flatnonzero(counted & (uses[slot] >= MIN_USES))
+        run = np.flatnonzero(np.diff(likely, prepend=-2) > 1)
         within = np.arange(len(likely)) - np.repeat(run, np.diff(np.append(run, len(likely))))
         chosen = likely[within % 2 == 0]
-        found, kind, uses = np.unique(pairs[chosen], return_inverse=True, return_counts=True)
-        pays = uses >= MIN_USES
-        chosen = chosen[pays[kind]]
-        if len(chosen) < MIN_SAVING * len(sequence):
+        pays = np.bincount(slot[chosen], minlength=len(owner)) >= MIN_USES
+        chosen = chosen[pays[slot[chosen]]]
+        if len(chosen) < max(1, MIN_SAVING * len(sequence)):
             break
-        symbol = top + np.cumsum(pays) - 1
-        sequence[chosen] = symbol[kind[pays[kind]]]
+        sequence[chosen] = (top - 1 + np.cumsum(pays))[slot[chosen]]
         sequence = np.delete(sequence, chosen + 1)
-        found = found[pays]
-        rules = np.concatenate([rules, np.stack([found // top, found % top], axis=1)])
+        rules = np.concatenate([rules, np.stack([owner[pays] // top, owner[pays] % top], axis=1)])
     return sequence, rules
 
 
@@ -121,7 +119,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str | None = None)
     def run(batches):
         encoder = per_worker(shared.value, WordEncoder)
         first = encoder.tokenizer.get_vocab_size(with_added_tokens=True)
-        part, number = TaskContext.get().partitionId(), 0
+        part, number, before = TaskContext.get().partitionId(), 0, 0
         for batch in batches:
             for block in blocks(batch, "text", BLOCK_CHARS):
                 ids, counts = encoder.encode(block.column("text").fill_null("").cast(pa.large_string()))
@@ -129,18 +127,19 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str | None = None)
                 sequence, rules = compress(ids, first)
                 parts = (sequence, rules, expansion_lengths(rules, first))
                 yield pa.RecordBatch.from_pydict({
-                    "part": [part], "block": [number], "first_symbol": [first], "n_ids": [len(ids)],
+                    "part": [part], "block": [number], "first_symbol": [first], "before": [before], "n_ids": [len(ids)],
                     "doc_ids": [block.column("doc_id")], "counts": [counts + 1],
                     **{k: [v.astype("<u4").tobytes()] for k, v in zip(("sequence", "rules", "lengths"), parts)}},
                     schema=schema)
-                number += 1
+                number, before = number + 1, before + len(ids)
 
-    schema = pa.schema([("part", pa.int32()), ("block", pa.int64()), ("first_symbol", pa.int64()), ("n_ids", pa.int64()),
+    schema = pa.schema([("part", pa.int32()), ("block", pa.int64()), ("first_symbol", pa.int64()), ("before", pa.int64()),
+                        ("n_ids", pa.int64()),
                         ("doc_ids", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64())),
                         ("sequence", pa.binary()), ("rules", pa.binary()), ("lengths", pa.binary())])
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions(
         "doc_id", "text")
-    ordered.mapInArrow(run, "part int, block long, first_symbol long, n_ids long, doc_ids array<long>, "
+    ordered.mapInArrow(run, "part int, block long, first_symbol long, before long, n_ids long, doc_ids array<long>, "
                             "counts array<long>, sequence binary, rules binary, lengths binary").write.parquet(path)
 
 
@@ -151,15 +150,9 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     (binary: little-endian unsigned 32-bit integers, the end id included).
     """
     table = spark.read.parquet(path)
-    sizes = table.select("part", "block", "n_ids")
-    before = Window.rowsBetween(Window.unboundedPreceding, -1)
-    # one row per file, then one per block within its file
-    parts = sizes.groupBy("part").agg(F.sum("n_ids").alias("n")).select(
-        "part", F.coalesce(F.sum("n").over(before.orderBy("part")), F.lit(0)).alias("part_start"))
-    places = sizes.join(parts, "part").select(
-        "part", "block", (F.col("part_start") + F.coalesce(
-            F.sum("n_ids").over(Window.partitionBy("part").orderBy("block")
-                                .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).alias("block_start"))
+    # One row per file, so this is small enough to broadcast however many ids there are.
+    starts = table.groupBy("part").agg(F.sum("n_ids").alias("n")).select("part", F.coalesce(F.sum("n").over(
+        Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("part_start"))
 
     def run(batches):
         for batch in batches:
@@ -168,8 +161,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 data = read_range(row, 0, row["n_ids"]).astype("<u4").tobytes()
                 ends = np.cumsum(counts)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(row["doc_ids"], pa.int64()), pa.array(row["block_start"] + ends - counts),
+                    pa.array(row["doc_ids"], pa.int64()), pa.array(row["part_start"] + row["before"] + ends - counts),
                     pa.array([data[4 * (e - c):4 * e] for e, c in zip(ends.tolist(), counts.tolist())], pa.binary())],
                     names=["doc_id", "start", "ids"])
 
-    return table.join(places, ["part", "block"]).mapInArrow(run, "doc_id long, start long, ids binary")
+    return table.join(F.broadcast(starts), "part").mapInArrow(run, "doc_id long, start long, ids binary")
