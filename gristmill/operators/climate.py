@@ -25,6 +25,11 @@ LATEST_COLUMNS = ["stationId", "day", "file", "line_no", "received_at",
                   "meanTemp", "maxTemp", "minTemp", "totalPrecipitation"]
 
 
+def _date(day: str):
+    """The date a ``yyyyMMdd`` column names, null if there is no such day."""
+    return F.try_to_date(F.col(day), "yyyyMMdd")
+
+
 def latest_station_days(observations: DataFrame) -> DataFrame:
     """One row per (stationId, day): the line of the latest delivered file.
 
@@ -75,24 +80,16 @@ def precipitation_totals(latest: DataFrame) -> DataFrame:
 def rolling_week_mean_temp(latest: DataFrame, days: int = 7) -> DataFrame:
     """Trailing ``days``-day mean of meanTemp for every counted station-day.
 
-    Each counted day is copied forward onto the ``days`` calendar days whose
-    window contains it, and the copies are summed per (station, day). The
-    fan-out is a fixed ``days``; the work is keyed by station-day, so a hot
-    station spreads over many tasks instead of one window partition.
+    A range window per station over one row per calendar day, so even a station
+    with very many lines has a small partition. Days that are no dates are left out.
     """
     counted = _counted_temps(latest).select(
-        "stationId", F.to_date("day", "yyyyMMdd").alias("_d"),
-        F.round(F.col("meanTemp") * 100.0).cast("bigint").alias("_t"))
-    spread = counted.select(
-        "stationId", "_t",
-        F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_k"), "_d",
-    ).select("stationId", "_t", (F.col("_k") == 0).alias("_self"), F.date_add("_d", F.col("_k")).alias("_target"))
-    agg = spread.groupBy("stationId", "_target").agg(
-        F.max("_self").alias("_self"), F.count(F.lit(1)).cast("int").alias("days"),
-        F.sum("_t").alias("_sum"))
-    return (agg.filter("_self")
-            .select("stationId", F.date_format("_target", "yyyyMMdd").alias("day"), "days",
-                    (F.col("_sum").cast("double") / (F.col("days").cast("double") * 100.0)).alias("mean_7d")))
+        "stationId", "day", F.unix_date(_date("day")).alias("_d"),
+        F.round(F.col("meanTemp") * 100.0).cast("bigint").alias("_t")).filter("_d is not null")
+    week = Window.partitionBy("stationId").orderBy("_d").rangeBetween(1 - days, 0)
+    n = F.count(F.lit(1)).over(week).cast("int")
+    return counted.select("stationId", "day", n.alias("days"),
+                          (F.sum("_t").over(week).cast("double") / (n.cast("double") * 100.0)).alias("mean_7d"))
 
 
 def station_longest_gap(observations: DataFrame) -> DataFrame:
@@ -100,8 +97,9 @@ def station_longest_gap(observations: DataFrame) -> DataFrame:
 
     The window runs over distinct reported days of one station, at most one row
     per calendar day, so its partitions stay small however many lines repeat.
+    Days that are no dates are left out.
     """
-    days = observations.select("stationId", F.to_date("day", "yyyyMMdd").alias("_d")).distinct()
+    days = observations.select("stationId", _date("day").alias("_d")).filter("_d is not null").distinct()
     nxt = F.lead("_d").over(Window.partitionBy("stationId").orderBy("_d"))
     gaps = days.select("stationId", "_d", (F.datediff(nxt, F.col("_d")) - 1).alias("_gap"))
     best = gaps.groupBy("stationId").agg(
@@ -116,7 +114,7 @@ def late_delivery_report(lines: DataFrame) -> DataFrame:
     """Per year directory: files, files received after 31 January of the next year, latest arrival."""
     files = lines.groupBy("file").agg(F.max("received_at").alias("received_at"))
     year = F.regexp_extract("file", r"gsod/([^/]+)/", 1)
-    deadline = F.make_timestamp_ntz(year.cast("int") + 1, F.lit(1), F.lit(31), F.lit(23), F.lit(59), F.lit(59))
+    deadline = F.make_timestamp_ntz(year.try_cast("int") + 1, F.lit(1), F.lit(31), F.lit(23), F.lit(59), F.lit(59))
     return (files.select(year.alias("year"), "received_at", (F.col("received_at") > deadline).alias("_late"))
             .groupBy("year").agg(F.count(F.lit(1)).alias("files"),
                                  F.count(F.when(F.col("_late"), F.lit(1))).alias("late_files"),
@@ -127,23 +125,21 @@ def late_revisions(observations: DataFrame) -> DataFrame:
     """Station-days whose latest version came in a late file and replaced an on-time one.
 
     A line is on time when its file was received by 31 January, 23:59:59, of
-    the year after the day's year. For each (stationId, day) the winner over all
-    lines is compared with the winner over on-time lines only (same preference
-    as :func:`latest_station_days`); rows where they differ are reported with
-    both versions. Both winners are keyed aggregates joined on (stationId, day).
+    the year after the day's year. One aggregate keeps, for each (stationId,
+    day), the winner over all lines and the winner over on-time lines (same
+    preference as :func:`latest_station_days`); rows where they differ are
+    reported with both versions. Days without a valid year count as late.
     """
-    deadline = F.make_timestamp_ntz(F.col("day").substr(1, 4).cast("int") + 1, F.lit(1), F.lit(31),
+    deadline = F.make_timestamp_ntz(F.col("day").substr(1, 4).try_cast("int") + 1, F.lit(1), F.lit(31),
                                     F.lit(23), F.lit(59), F.lit(59))
-    on_time = observations.filter(F.col("received_at") <= deadline)
-    latest = latest_station_days(observations)
-    before = latest_station_days(on_time).select(
-        "stationId", "day", F.col("file").alias("on_time_file"), F.col("line_no").alias("on_time_line_no"),
-        F.col("meanTemp").alias("on_time_mean_temp"))
-    joined = latest.join(before, ["stationId", "day"])
-    changed = (joined.file != joined.on_time_file) | (joined.line_no != joined.on_time_line_no)
-    return joined.filter(changed).select(
-        "stationId", "day", "on_time_file", "on_time_mean_temp", F.col("file").alias("late_file"),
-        F.col("received_at").alias("late_received_at"), F.col("meanTemp").alias("late_mean_temp"))
+    version = F.struct("received_at", "file", "line_no", "meanTemp")
+    both = observations.groupBy("stationId", "day").agg(
+        F.max(version).alias("late"), F.max(F.when(F.col("received_at") <= deadline, version)).alias("on_time"))
+    changed = (F.col("late.file") != F.col("on_time.file")) | (F.col("late.line_no") != F.col("on_time.line_no"))
+    return both.filter(changed).select(
+        "stationId", "day", F.col("on_time.file").alias("on_time_file"),
+        F.col("on_time.meanTemp").alias("on_time_mean_temp"), F.col("late.file").alias("late_file"),
+        F.col("late.received_at").alias("late_received_at"), F.col("late.meanTemp").alias("late_mean_temp"))
 
 
 def station_coverage(observations: DataFrame) -> DataFrame:

@@ -64,8 +64,8 @@ def read_placement(spark: SparkSession, output: str, schema=None) -> DataFrame:
 def write_partitioned(df: DataFrame, output: str, column: str) -> None:
     """Parquet with one ``column=value`` directory per value.
 
-    No shuffle: each task writes one file into each directory it has rows for
-    (the writer sorts a task's rows by the partition column), so a large year
-    is written by many tasks in parallel.
+    Rows are rebalanced on the column first: small values share a task and large
+    ones are split over several, so the number of files follows the data and not
+    tasks times values.
     """
-    df.write.mode("errorifexists").option("compression", "snappy").partitionBy(column).parquet(output)
+    df.hint("rebalance", column).write.mode("errorifexists").option("compression", "snappy").partitionBy(column).parquet(output)

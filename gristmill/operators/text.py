@@ -111,3 +111,20 @@ def top_distinct_scores(scores: DataFrame, n: int = 2) -> DataFrame:
 
 def top_n_scores(lines: DataFrame, n: int = 2) -> DataFrame:
     return top_distinct_scores(accepted_scores(lines), n)
+
+
+def word_index(lines: DataFrame) -> DataFrame:
+    """For each word and file holding it: its occurrences, and the numbers of the lines that hold it."""
+    return (words(lines, "file", "line_no").groupBy("word", "file")
+            .agg(F.count(F.lit(1)).alias("count"), F.array_sort(F.collect_set("line_no")).alias("lines")))
+
+
+def write_word_index(index: DataFrame, output: str) -> None:
+    """Store an index as Parquet sorted by word over many files, so a lookup reads few row groups."""
+    index.repartitionByRange("word").sortWithinPartitions("word", "file").write.parquet(output)
+
+
+def files_with_words(index: DataFrame, wanted: list[str]) -> DataFrame:
+    """The files that hold all the words given."""
+    return (index.filter(F.col("word").isin(wanted)).groupBy("file").agg(F.count_distinct("word").alias("n"))
+            .filter(F.col("n") == len(set(wanted))).select("file"))

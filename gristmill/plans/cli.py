@@ -38,6 +38,10 @@ def _parser() -> argparse.ArgumentParser:
         sp.add_argument("--output", required=True)
         sp.add_argument("--n", type=int, default=None, help="shards, top N, output or shard files")
         sp.add_argument("--codec", default="gzip")
+    md = sub.add_parser("merge-station-days", help="merge a delivery into the table of latest station-days")
+    md.add_argument("--input", required=True)
+    md.add_argument("--table", required=True)
+    md.add_argument("--received-at", required=True, help="yyyy-MM-dd HH:mm:ss")
     cp = sub.add_parser("compact-parquet-files")
     cp.add_argument("--table", required=True)
     cp.add_argument("--column", default="year")
@@ -52,6 +56,8 @@ def main(argv: list[str] | None = None) -> None:
         result = jobs.weather_pipeline(spark, args.observations, args.stations, args.output, args.on_orphan)
     elif args.job == "yearly-stat":
         jobs.yearly_stat(spark, args.input, args.output, args.stat)
+    elif args.job == "merge-station-days":
+        result = jobs.merge_station_days(spark, args.input, args.table, args.received_at)
     elif args.job == "compact-parquet-files":
         result = jobs.compact_parquet_files(spark, args.table, args.column)
     else:

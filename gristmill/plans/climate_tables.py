@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gristmill.operators import climate as c
+from gristmill.operators import deliveries
 from gristmill.operators import learn
 from gristmill.operators import sketches as sk
 from gristmill.operators.weather import parse_observations
@@ -79,3 +80,11 @@ def rain_day_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mean_temp_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return learn.mean_temp_imputation(observations(spark, tables_dir))
+
+
+def merge_station_day_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deliveries.delivery_report(read_table(spark, tables_dir, "gsod_lines"), observations(spark, tables_dir))
+
+
+def station_day_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deliveries.station_day_history(observations(spark, tables_dir))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from gristmill.operators import files as fo
-from gristmill.operators import layout
+from gristmill.operators import layout, received
 from gristmill.operators import text as t
 from gristmill.plans.tables import read_table
 from gristmill.plans.weather_tables import enriched
@@ -136,3 +136,11 @@ def file_size_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def codec_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fo.codec_inventory(_small_files(spark, tables_dir))
+
+
+def compressed_file_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return received.compressed_file_rejects(read_table(spark, tables_dir, "received_files"))
+
+
+def resent_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return received.resent_files(read_table(spark, tables_dir, "received_files"))

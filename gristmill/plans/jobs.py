@@ -2,8 +2,8 @@
 
 Each job reads its input files, runs the operators and writes its outputs.
 Outputs are written to a fresh folder and then put in place by renames, so a
-rerun replaces the previous output while readers see either the old or the
-new one; earlier output is moved aside into ``_replaced-<run>`` next to it,
+rerun replaces the previous output and readers never see a part of one (for the
+moment between the two renames they see none); earlier output is moved aside into ``_replaced-<run>`` next to it,
 never deleted.
 """
 
@@ -15,13 +15,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gristmill.operators import climate
 from gristmill.operators import files as fo
 from gristmill.operators import layout
 from gristmill.operators import text as t
 from gristmill.operators import weather as w
 from gristmill.schemas import ENRICHED_SCHEMA
 from gristmill.sources import formats
+from gristmill.sources.renames import swap_in
 from gristmill.sources.text import read_lines, read_text, write_key_values, write_text
+from gristmill.streaming.publish import latest_batch, publish_batch, read_published
 
 log = logging.getLogger(__name__)
 
@@ -42,11 +45,10 @@ def replace_output(spark: SparkSession, output: str, write) -> None:
     parent = target.getParent().toString()
     fresh = f"{parent}/_writing-{run}-{target.getName()}"
     write(fresh)
+    aside = jvm.org.apache.hadoop.fs.Path(f"{parent}/_replaced-{run}")
     if fs.exists(target):
-        aside = jvm.org.apache.hadoop.fs.Path(f"{parent}/_replaced-{run}")
         fs.mkdirs(aside)
-        fs.rename(target, jvm.org.apache.hadoop.fs.Path(aside, target.getName()))
-    fs.rename(jvm.org.apache.hadoop.fs.Path(fresh), target)
+    swap_in(fs, jvm.org.apache.hadoop.fs.Path(fresh), target, jvm.org.apache.hadoop.fs.Path(aside, target.getName()))
 
 
 def weather_pipeline(spark: SparkSession, observations: str, stations: str, output: str,
@@ -167,6 +169,32 @@ def compact_parquet_files(spark: SparkSession, table: str, column: str = "year")
     return fo.compact_partitions(spark, table, column, ENRICHED_SCHEMA)
 
 
+def merge_station_days(spark: SparkSession, delivery: str, table: str, received_at: str) -> dict[str, int]:
+    """Merge a delivery of raw observation files into a stored table of the latest line per station-day.
+
+    ``received_at`` (``yyyy-MM-dd HH:mm:ss``) ranks the delivery: an older one
+    never replaces a newer line, and merging one again changes nothing. Each
+    merge publishes a whole new version of the table by one rename, so readers
+    (:func:`stored_station_days`) see the table before or after it. Earlier
+    versions stay until removed.
+    """
+    arrived = F.to_timestamp_ntz(F.lit(received_at))
+    lines = read_lines(spark, delivery).withColumn("received_at", arrived)
+    offers = climate.latest_station_days(w.parse_observations(lines, keep=("file", "line_no", "received_at")))
+    schema = offers.schema
+    versions = read_published(spark, table, schema)
+    last = versions.agg(F.max("batch_id")).first()[0]
+    merged = offers if last is None else climate.merge_latest(versions.filter(F.col("batch_id") == last), offers)
+    version = 0 if last is None else last + 1
+    publish_batch(merged, table, version)
+    return {"version": version, "station_days": stored_station_days(spark, table, schema).count()}
+
+
+def stored_station_days(spark: SparkSession, table: str, schema) -> DataFrame:
+    """The newest version of a table kept by :func:`merge_station_days`."""
+    return latest_batch(read_published(spark, table, schema))
+
+
 def write_partitioned_by_year(spark: SparkSession, enriched: str, output: str) -> None:
     layout.write_partitioned(formats.read_parquet(spark, enriched, ENRICHED_SCHEMA), output, "year")
 

@@ -71,3 +71,7 @@ def approx_distinct_addresses(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def heavy_hitter_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sk.heavy_hitter_words(_words(spark, tables_dir))
+
+
+def word_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return t.word_index(read_table(spark, tables_dir, "word_lines"))

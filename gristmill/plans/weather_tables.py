@@ -87,3 +87,8 @@ def approx_temp_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def station_climate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return learn.station_climate_clusters(enriched(spark, tables_dir))
+
+
+def ingest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    gsod, stations = _lines(spark, tables_dir)
+    return w.ingest_reconciliation(gsod, w.parse_stations(stations))

@@ -53,11 +53,11 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None
 def preview(spark: SparkSession, path: str, n: int = 1, schema: StructType | str | None = None) -> DataFrame:
     """The first ``n`` records of a stored Parquet file in stored order, with ``position`` 1..n.
 
-    The row index inside the file fixes the order; the limit lets the scan stop
-    after the first records instead of reading the rest.
+    ``take`` reads the first split and goes on to further ones only while records
+    are missing, so the rest of the file is not read. The ``n`` records pass
+    through the planning process.
     """
     df = read_parquet(spark, path, schema)
     cols = df.columns
-    rows = (df.select(F.col("_metadata.row_index").alias("_ri"), *cols)
-            .filter(F.col("_ri") < n).limit(n))
-    return rows.select((F.col("_ri") + 1).cast("int").alias("position"), *cols)
+    first = df.select((F.col("_metadata.row_index") + 1).cast("int").alias("position"), *cols)
+    return spark.createDataFrame(sorted(first.take(n), key=lambda r: r.position), first.schema)

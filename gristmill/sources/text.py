@@ -11,8 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gristmill.session import work_dir
 from gristmill.sources.paths import qualified, relative_to
 
+# Splits whose counts are broadcast: some 200 bytes each, and 128 MB of text behind most.
+BROADCAST_SPLITS = 500_000
+
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("recursiveFileLookup", "true").text(path).select(*scan_columns())
@@ -29,6 +33,20 @@ def read_text(spark: SparkSession, path: str, root: str | None = None) -> DataFr
     return _scan(spark, path).select(relative_to(F.col("_path"), base).alias("file"), "line")
 
 
+def _per_split(splits: DataFrame) -> DataFrame:
+    """A table of one short row per split, ready to join to the lines of the splits.
+
+    It is written to the shared folder and counted. Up to ``BROADCAST_SPLITS``
+    rows it is broadcast, so the lines are not shuffled; beyond, the join
+    shuffles both sides.
+    """
+    spark = splits.sparkSession
+    path = work_dir(spark, "splits")
+    splits.write.parquet(path)
+    stored = spark.read.schema(splits.schema).parquet(path)
+    return F.broadcast(stored) if stored.count() <= BROADCAST_SPLITS else stored
+
+
 def number_lines(scan: DataFrame) -> DataFrame:
     """Add ``line_no`` to scanned lines carrying ``_path``, ``_blk`` (split start) and ``_id``
     (a monotonically increasing id taken at the scan).
@@ -36,15 +54,13 @@ def number_lines(scan: DataFrame) -> DataFrame:
     Lines of one split are read in order by one task, so their ids are
     consecutive. A small aggregate gives each split its first id and line count;
     a running sum over the splits of a file gives the lines before it. That
-    per-split table (one row per split) is joined back; adaptive execution
-    broadcasts it once its measured size is under the broadcast threshold, so
-    the lines are not shuffled unless the split count is very large.
+    per-split table is stored, counted and joined back (see :func:`_per_split`).
     """
     blocks = scan.groupBy("_path", "_blk").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = F.sum("_n").over(Window.partitionBy("_path").orderBy("_blk")
                               .rowsBetween(Window.unboundedPreceding, -1))
     blocks = blocks.select("_path", "_blk", "_first", F.coalesce(before, F.lit(0)).alias("_before"))
-    return (scan.join(blocks, ["_path", "_blk"])
+    return (scan.join(_per_split(blocks), ["_path", "_blk"])
             .withColumn("line_no", F.col("_before") + F.col("_id") - F.col("_first") + 1)
             .drop("_before", "_first"))
 
@@ -120,7 +136,7 @@ def read_text_offsets(spark: SparkSession, path: str, root: str | None = None) -
     splits = splits.select("_path", "_blk", F.coalesce(before, F.lit(0)).alias("_before"))
     raw = F.col("value")
     line = F.when(raw.endswith("\r"), raw.substr(F.lit(1), F.length(raw) - 1)).otherwise(raw)
-    return (lines.join(splits, ["_path", "_blk"])
+    return (lines.join(_per_split(splits), ["_path", "_blk"])
             .select(relative_to(F.col("_path"), base).alias("file"),
                     (F.col("_before") + F.col("_within")).cast("bigint").alias("offset"),
                     F.make_valid_utf8(line).alias("line")))

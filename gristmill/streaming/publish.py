@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from gristmill.sources.renames import rename
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -27,7 +29,10 @@ def is_published(spark: SparkSession, table: str, batch_id: int) -> bool:
 
 
 def publish_batch(df: DataFrame, table: str, batch_id: int) -> bool:
-    """Publish a batch's rows as ``table/batch_id=<id>``; False if it was already published."""
+    """Publish a batch's rows as ``table/batch_id=<id>``; False if it was already published.
+
+    A failed rename raises, so the stream does not move on without the batch.
+    """
     spark = df.sparkSession
     final, fs = _fs(spark, f"{table.rstrip('/')}/batch_id={batch_id}")
     if fs.exists(final):
@@ -35,7 +40,8 @@ def publish_batch(df: DataFrame, table: str, batch_id: int) -> bool:
     pending = f"{table.rstrip('/')}/_pending/{batch_id}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").option("compression", "snappy").parquet(pending)
     pend, _ = _fs(spark, pending)
-    return bool(fs.rename(pend, final))
+    rename(fs, pend, final)
+    return True
 
 
 def read_published(spark: SparkSession, table: str, schema: StructType, before: int | None = None) -> DataFrame:
