@@ -100,7 +100,7 @@ class TrieCounter:
             self.known = {}
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()   # far quicker than to_pylist
         new = [w for w in distinct if w and w not in self.known]
         self.known.update(zip(new, self.count_words(new).tolist()))
         self.known[""] = 0

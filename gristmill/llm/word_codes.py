@@ -11,6 +11,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Callable
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -150,12 +151,12 @@ class WordEncoder:
         words = pc.ascii_split_whitespace(array)
         bounds = words.offsets.to_numpy().astype(np.int64)
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        new = [w for w in distinct if w not in self.known]
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)   # far quicker than to_pylist
+        index = np.fromiter(map(self.known.get, distinct, repeat(-1)), np.int64, len(distinct))
+        new = distinct[index < 0].tolist()
         if new:
             self._learn(new)
-        known = self.known
-        index = np.fromiter((known[w] for w in distinct), np.int64, len(distinct))
+            index[index < 0] = np.fromiter(map(self.known.get, new), np.int64, len(new))
         index = index[coded.indices.to_numpy()]
         lengths = self.lengths[index]
         ends = np.concatenate([[0], np.cumsum(lengths)])
