@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gristmill.llm.bpe_chunks import blocks
-from gristmill.llm.word_codes import WordEncoder, default_tokenizer, per_worker, read_tokenizer
+from gristmill.llm.word_codes import WordEncoder, default_tokenizer, gather, per_worker, read_tokenizer
 
 BLOCK_CHARS = 4_000_000   # characters of text in a block, or one longer document
 MIN_USES = 4              # occurrences that make a rule pay
@@ -77,17 +77,24 @@ def expansion_lengths(rules: np.ndarray, first_symbol: int) -> np.ndarray:
     return lengths
 
 
-def expand(sequence: np.ndarray, rules: np.ndarray, first_symbol: int) -> np.ndarray:
-    """The ids a sequence of symbols stands for."""
-    while len(rules) and len(sequence) and sequence.max() >= first_symbol:
-        made = sequence >= first_symbol
-        place = np.arange(len(sequence)) + np.cumsum(made) - made
-        out = np.empty(len(sequence) + int(made.sum()), np.int64)
-        pair = rules[sequence[made] - first_symbol]
-        out[place[~made]] = sequence[~made]
-        out[place[made]], out[place[made] + 1] = pair[:, 0], pair[:, 1]
-        sequence = out
-    return sequence
+def expand(sequence: np.ndarray, rules: np.ndarray, lengths: np.ndarray, first_symbol: int) -> np.ndarray:
+    """The ids a sequence of symbols stands for. Each distinct symbol is expanded once and then copied."""
+    made = sequence >= first_symbol
+    used = np.zeros(len(rules), bool)
+    used[sequence[made] - first_symbol] = True
+    pool = np.flatnonzero(used) + first_symbol
+    starts = np.cumsum(np.where(used, lengths, 0)) - lengths
+    while len(pool) and pool.max() >= first_symbol:
+        split = pool >= first_symbol
+        place = np.arange(len(pool)) + np.cumsum(split) - split
+        out = np.empty(len(pool) + int(split.sum()), np.int64)
+        pair = rules[pool[split] - first_symbol]
+        out[place[~split]] = pool[~split]
+        out[place[split]], out[place[split] + 1] = pair[:, 0], pair[:, 1]
+        pool = out
+    sizes, source = np.ones(len(sequence), np.int64), len(pool) + np.arange(len(sequence))
+    sizes[made], source[made] = lengths[sequence[made] - first_symbol], starts[sequence[made] - first_symbol]
+    return np.concatenate([pool, sequence])[gather(source, sizes)]
 
 
 def read_range(block: dict, start: int, stop: int) -> np.ndarray:
@@ -102,7 +109,7 @@ def read_range(block: dict, start: int, stop: int) -> np.ndarray:
     ends = np.cumsum(sizes)
     a, b = np.searchsorted(ends, start, side="right"), np.searchsorted(ends, stop, side="left") + 1
     skipped = int(ends[a - 1]) if a else 0
-    return expand(sequence[a:b], rules, first)[start - skipped:stop - skipped]
+    return expand(sequence[a:b], rules, lengths, first)[start - skipped:stop - skipped]
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_path: str | None = None) -> None:

@@ -16,7 +16,7 @@ def test_grammar_round_trip_and_random_access():
                 np.arange(500)):
         sequence, rules = token_files.compress(ids, 500)
         lengths = token_files.expansion_lengths(rules, 500)
-        assert token_files.expand(sequence, rules, 500).tolist() == ids.tolist()
+        assert token_files.expand(sequence, rules, lengths, 500).tolist() == ids.tolist()
         block = {"first_symbol": 500} | {k: v.astype("<u4").tobytes() for k, v in
                                          (("sequence", sequence), ("rules", rules), ("lengths", lengths))}
         for _ in range(20):
