@@ -57,11 +57,21 @@ def _counted_temps(latest: DataFrame) -> DataFrame:
     return latest.filter(F.col("meanTemp") != MISSING_TEMP)
 
 
+def with_normals(latest: DataFrame) -> DataFrame:
+    """``latest`` with ``normal``, the station's mean temperature in that calendar month over all years.
+
+    A window holds one station's days of one calendar month, so it stays small,
+    and the observations are read only once. Null where the month has no value.
+    """
+    month = Window.partitionBy("stationId", F.col("day").substr(5, 2))
+    reported = F.when(F.col("meanTemp") != MISSING_TEMP, F.round(F.col("meanTemp") * 100.0).cast("bigint"))
+    return latest.withColumn("normal", F.try_divide(F.sum(reported).over(month).cast("double"),
+                                                    F.count(reported).over(month).cast("double") * 100.0))
+
+
 def daily_temperature_anomalies(latest: DataFrame) -> DataFrame:
     """Each counted day's meanTemp against the station's mean for that calendar month."""
-    counted = _counted_temps(latest).withColumn("_mm", F.col("day").substr(5, 2))
-    normals = counted.groupBy("stationId", "_mm").agg(exact_mean(F.col("meanTemp")).alias("normal"))
-    return (counted.join(normals, ["stationId", "_mm"])
+    return (_counted_temps(with_normals(latest))
             .select("stationId", "day", F.col("meanTemp").alias("mean_temp"), "normal",
                     (F.col("meanTemp") - F.col("normal")).alias("anomaly")))
 

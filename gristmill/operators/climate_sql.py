@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from gristmill.operators.weather_sql import OBSERVATIONS_CTE
+from gristmill.operators.weather_sql import OBSERVATIONS_CTE, STATIONS_CTE
 
 LATEST_CTE = OBSERVATIONS_CTE + """,
 latest AS (
@@ -103,3 +103,34 @@ SELECT l.stationId, l.day, o.file AS on_time_file, o.meanTemp AS on_time_mean_te
        l.received_at AS late_received_at, l.meanTemp AS late_mean_temp
 FROM latest l JOIN on_time o USING (stationId, day)
 WHERE l.file <> o.file OR l.line_no <> o.line_no"""
+
+# Stations at a usable place, and each of their days with the departure from normal.
+LOCATED_CTE = LATEST_CTE + "," + STATIONS_CTE + f""",
+located AS (
+  SELECT * FROM (SELECT stationId, TRY_CAST(stationLatitude AS DOUBLE) AS lat, TRY_CAST(stationLongitude AS DOUBLE) AS lon
+                 FROM ustations)
+  WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180),
+normals AS (SELECT stationId, substr(day, 5, 2) AS mm, {_mean('meanTemp')} AS normal FROM latest
+            WHERE meanTemp <> 9999.9 GROUP BY ALL),
+days AS (SELECT l.stationId, day, lat, lon, normal, CASE WHEN meanTemp <> 9999.9 THEN meanTemp - normal END AS anomaly,
+                meanTemp = 9999.9 AS missing
+         FROM latest l JOIN located USING (stationId)
+         LEFT JOIN normals n ON n.stationId = l.stationId AND n.mm = substr(day, 5, 2))"""
+
+YEARLY_TEMPERATURE_INDEX = "WITH " + LOCATED_CTE + """,
+yearly AS (SELECT stationId, substr(day, 1, 4) AS year, least(floor(lat / 5), 17) AS i,
+                  CASE WHEN lon = 180 THEN -36 ELSE floor(lon / 5) END AS j, avg(anomaly) AS v
+           FROM days WHERE NOT missing GROUP BY ALL),
+cells AS (SELECT year, i, j, count(*) AS n, avg(v) AS v FROM yearly GROUP BY ALL)
+SELECT year, CAST(sum(n) AS BIGINT) AS stations, count(*) AS cells,
+       sum(v * cos(radians(5 * i + 2.5))) / sum(cos(radians(5 * i + 2.5))) AS anomaly
+FROM cells GROUP BY year"""
+
+FILL_MISSING_FROM_NEIGHBOURS = "WITH " + LOCATED_CTE + """,
+near AS (SELECT a.stationId, b.stationId AS other FROM located a JOIN located b ON a.stationId <> b.stationId
+         WHERE 6371 * acos(greatest(-1, least(1, sin(radians(a.lat)) * sin(radians(b.lat))
+               + cos(radians(a.lat)) * cos(radians(b.lat)) * cos(radians(a.lon - b.lon))))) <= 1200)
+SELECT m.stationId, m.day, count(o.anomaly) AS neighbours, any_value(m.normal) + avg(o.anomaly) AS mean_temp
+FROM days m LEFT JOIN near n ON n.stationId = m.stationId
+LEFT JOIN days o ON o.stationId = n.other AND o.day = m.day
+WHERE m.missing GROUP BY m.stationId, m.day"""

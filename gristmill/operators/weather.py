@@ -24,11 +24,10 @@ log = logging.getLogger(__name__)
 
 MISSING_TEMP = 9999.9
 
-# Stations are broadcast to the observation scan only up to this many rows
-# (about 150 bytes each, so at most some 75 MB sent to every executor); above
-# it the join shuffles both sides and adaptive execution splits the partitions
-# of hot stations.
-BROADCAST_STATION_ROWS = 500_000
+# Stations are broadcast to the observation scan only up to this size; above it
+# the join shuffles both sides and adaptive execution splits the partitions of
+# hot stations.
+BROADCAST_STATION_BYTES = 75_000_000
 
 
 def record_lines(lines: DataFrame) -> DataFrame:
@@ -114,27 +113,28 @@ def unique_stations(stations: DataFrame) -> DataFrame:
             .select("stationId", *[F.col("_s")[c].alias(c) for c in fields]))
 
 
-def _checked_broadcast(stations: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only after counting the station side."""
-    rows = stations.count()
-    if rows <= max_rows:
+def _checked_broadcast(stations: DataFrame, max_bytes: int) -> DataFrame:
+    """Hint a broadcast only after measuring the station side: its text and 16 bytes a field."""
+    row = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + 16 for c in stations.columns), F.lit(0))
+    size = stations.agg(F.sum(row.cast("long"))).first()[0] or 0
+    if size <= max_bytes:
         return F.broadcast(stations)
-    log.info("station side has %d rows; joining by shuffle", rows)
+    log.info("station side has %d bytes; joining by shuffle", size)
     return stations
 
 
 def enrich_observations(observations: DataFrame, stations: DataFrame, on_orphan: str = "drop",
-                        broadcast_max_rows: int | None = BROADCAST_STATION_ROWS) -> DataFrame:
+                        broadcast_max_bytes: int | None = BROADCAST_STATION_BYTES) -> DataFrame:
     """Join parsed observations to stations listed exactly once: 40 columns.
 
     Repeated observation lines give repeated rows. Orphan observations (and
     those of duplicated station ids) are dropped, or fail the job with
-    ``on_orphan="error"``. ``broadcast_max_rows=None`` leaves the join strategy
+    ``on_orphan="error"``. ``broadcast_max_bytes=None`` leaves the join strategy
     entirely to the planner.
     """
     uniq = unique_stations(stations)
-    if broadcast_max_rows is not None:
-        uniq = _checked_broadcast(uniq, broadcast_max_rows)
+    if broadcast_max_bytes is not None:
+        uniq = _checked_broadcast(uniq, broadcast_max_bytes)
     obs_cols = [c for c in ENRICHED_COLUMNS if c not in st.STATION_FIELDS]
     if on_orphan == "drop":
         joined = observations.join(uniq, "stationId", "inner")
@@ -166,7 +166,7 @@ def station_periods(stations: DataFrame) -> DataFrame:
 
 
 def enrich_by_period(observations: DataFrame, stations: DataFrame,
-                     broadcast_max_rows: int | None = BROADCAST_STATION_ROWS) -> DataFrame:
+                     broadcast_max_bytes: int | None = BROADCAST_STATION_BYTES) -> DataFrame:
     """Join each observation to the station row in force on its day: 40 columns.
 
     Unlike :func:`enrich_observations`, an id listed several times (a station
@@ -175,8 +175,8 @@ def enrich_by_period(observations: DataFrame, stations: DataFrame,
     ``stations`` are parsed station rows with ``file`` and ``line_no``.
     """
     periods = station_periods(stations)
-    if broadcast_max_rows is not None:
-        periods = _checked_broadcast(periods, broadcast_max_rows)
+    if broadcast_max_bytes is not None:
+        periods = _checked_broadcast(periods, broadcast_max_bytes)
     obs_cols = [c for c in ENRICHED_COLUMNS if c not in st.STATION_FIELDS]
     o, p = observations.alias("o"), periods.alias("p")
     cond = ((F.col("o.stationId") == F.col("p.stationId")) & (F.col("o.day") >= F.col("p._from"))

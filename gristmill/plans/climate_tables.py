@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gristmill.operators import climate as c
 from gristmill.operators import deliveries
-from gristmill.operators import learn
+from gristmill.operators import learn, network
 from gristmill.operators import sketches as sk
-from gristmill.operators.weather import parse_observations
+from gristmill.operators.weather import parse_observations, parse_stations
 from gristmill.plans.tables import read_table
 
 
@@ -88,3 +88,13 @@ def merge_station_day_deliveries(spark: SparkSession, tables_dir: str) -> DataFr
 
 def station_day_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.station_day_history(observations(spark, tables_dir))
+
+
+def yearly_temperature_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return network.yearly_temperature_index(latest(spark, tables_dir),
+                                            parse_stations(read_table(spark, tables_dir, "station_lines")))
+
+
+def fill_missing_from_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return network.fill_missing_from_neighbours(latest(spark, tables_dir),
+                                                parse_stations(read_table(spark, tables_dir, "station_lines")))

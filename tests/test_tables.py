@@ -19,7 +19,8 @@ CASES = [(weather_tables, weather_sql, n) for n in (
     "weather_yearly_report", "yearly_stats_by_country", "station_yearly_summary")] + [(climate_tables, climate_sql, n) for n in (
         "latest_station_days", "daily_temperature_anomalies", "precipitation_totals", "rolling_week_mean_temp",
         "station_longest_gap", "late_delivery_report", "late_revisions", "station_coverage", "monthly_station_means",
-        "hottest_days_per_station", "field_missing_rates", "weather_event_days")] + [
+        "hottest_days_per_station", "field_missing_rates", "weather_event_days",
+        "yearly_temperature_index", "fill_missing_from_neighbours")] + [
     (text_tables, text_sql, n) for n in (
         "word_count", "word_count_by_directory", "word_document_frequency", "top_words", "line_count",
         "dedup_lines", "address_counts", "score_rejects", "best_score_per_name", "top_n_scores")] + [

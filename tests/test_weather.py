@@ -102,7 +102,7 @@ def test_enrich_keeps_duplicates_drops_orphans(spark):
 def test_enrich_shuffle_path_matches_broadcast(spark):
     obs, stations = _fixture(spark)
     a = w.enrich_lines(obs, stations).collect()
-    b = w.enrich_lines(obs, stations, broadcast_max_rows=0).collect()
+    b = w.enrich_lines(obs, stations, broadcast_max_bytes=0).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
 
 
