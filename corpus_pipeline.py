@@ -15,8 +15,14 @@ from gristmill.llm.storage import stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no recognisable language; fill in missing language labels."""
-    found = language_id.identify_languages(docs, language_id.fit(docs))
+    """Drop documents in no recognisable language; fill in missing language labels.
+
+    Where no document has a label, no language is known and all documents stay.
+    """
+    model = language_id.fit(docs)
+    if not model["languages"]:
+        return docs
+    found = language_id.identify_languages(docs, model)
     return (found.where(F.col("lang_pred") != language_id.UNDETERMINED)
             .withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns))
 
