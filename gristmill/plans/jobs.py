@@ -64,8 +64,9 @@ def weather_pipeline(spark: SparkSession, observations: str, stations: str, outp
     out = output.rstrip("/")
     obs_lines = read_lines(spark, observations)
     st_lines = read_lines(spark, stations)
-    parsed = w.parse_observations(obs_lines, keep=())
-    parsed_stations = w.parse_stations(st_lines, keep=())
+    # Line numbers need a second read, so only the quarantines take them.
+    parsed = w.parse_observations(read_text(spark, observations), keep=())
+    parsed_stations = w.parse_stations(read_text(spark, stations), keep=())
     paths = {name: f"{out}/{name}" for name in ("enriched", "quarantine", "station_quarantine",
                                                  "join_violations", "yearly_report")}
 
