@@ -28,9 +28,17 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Remove lines kept in an earlier document, and documents of which nothing else is left."""
-    found = line_templates.drop_recurring_lines(docs)
-    return (found.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
+    """Remove lines kept in an earlier document, documents of which nothing else is left, and exact copies.
+
+    Copies are told by their whole text, as short lines always stay and would be left of them.
+    """
+    docs_by_text = docs.withColumn("whole_text", F.md5("text"))
+    originals = stored(docs_by_text.where(F.col("text").rlike(r"\S")).groupBy("whole_text")
+                       .agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("last_copy"))
+                       .where("original < last_copy").drop("last_copy"), "copied-texts")
+    found = line_templates.drop_recurring_lines(docs_by_text).join(originals, "whole_text", "left")
+    return (found.where(F.coalesce(F.col("doc_id") <= F.col("original"), F.lit(True)))
+            .where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
             .withColumn("n_chars", F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars")))
             .select(docs.columns))
 

@@ -28,6 +28,17 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_dir):
     assert all(n > 0 for n in kept.values())
 
 
+def test_exact_copies_with_short_lines_go(spark, tmp_dir):
+    rng = random.Random(9)
+    notice = "all of these words recur at the end of several documents"
+    original = text(rng, 60) + "\nHaanth."
+    verses = text(rng, 24, line=3) + "\n" + notice
+    texts = [original, text(rng, 60) + "\n" + notice, original, verses, original]
+    docs = [(i, t, ("aa", "bb")[i % 2], None, len(t)) for i, t in enumerate(texts)]
+    # a text of short lines stays, though its only long line recurs
+    assert set(_run(spark, tmp_dir, docs, [])) == {0, 1, 3}
+
+
 def test_unlabelled_documents_and_no_documents(spark, tmp_dir):
     rng = random.Random(6)
     docs = [(i, text(rng, 50), None, "s", 1) for i in range(4)]
