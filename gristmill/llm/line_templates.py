@@ -1,11 +1,12 @@
 """Removal of lines whose template recurs across documents.
 
-A fixed-depth tree sorts lines by their number of words and their leading words,
-with every word holding a digit read as a variable field. Lines in one leaf are
-compared part by part with the leaf's most frequent line: where nearly all parts
-agree they share its template, and the differing parts are variable fields too.
-Of each template found in several documents, only the first document keeps its
-lines. Everything runs as DataFrame expressions.
+A template is a line with its fields left out. Every word holding a digit is a
+field, as long as most words are none. In long lines one of eight parts may be a
+field as well: such a line is sorted into two trees, by its leading and by its
+trailing half, and as two lines that differ in one part share one of the halves,
+only lines in a common leaf are grouped by all parts but one. Each line takes the
+template it shares with most others. Of each template found in several documents,
+only the first document keeps its lines. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -15,53 +16,70 @@ from pyspark.sql import functions as F
 
 from gristmill.llm.storage import stored
 
-LEADING_WORDS = 4    # depth of the tree below the word count
-PARTS = 8            # parts of a line compared with the leaf's template
-MIN_AGREEING = 7     # parts that must agree
-MIN_WORDS = 5        # shorter lines recur by chance and always stay
+PARTS = 8            # parts of a long line, one of which may be a field
+MIN_WORDS = 5        # lines of fewer words without digits recur by chance and always stay
+MIN_FIXED = 10       # words that must agree beside a differing part: shorter sentences differ by a word in what they say
+LINE = ["line_key", "line_check"]
 
 
-def _words(line: Column) -> Column:
-    """Words of a line, those holding a digit replaced by ``*``."""
+def _masked(line: Column) -> Column:
+    """A line with every word that holds a digit replaced by ``*``."""
     clean = F.trim(line)
-    return F.split(F.when(clean.rlike("[0-9]"), F.regexp_replace(clean, r"[^ ]*[0-9][^ ]*", "*")).otherwise(clean),
-                   " ")
+    return F.when(clean.rlike("[0-9]"), F.regexp_replace(clean, r"[^ ]*[0-9][^ ]*", "*")).otherwise(clean)
 
 
 def line_keys(docs: DataFrame) -> DataFrame:
-    """One row per line: its document, place and, from ``MIN_WORDS`` words on, its tree keys."""
+    """One row per line: its document and place, and if it can recur its keys; ``parts`` only for long lines."""
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_key"),
                         F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-    lines = lines.withColumn("words", _words(F.col("line")))
+    lines = lines.withColumn("masked", _masked(F.col("line"))).withColumn("words", F.split("masked", " "))
     n = F.size("words")
-    step = F.ceil(n / PARTS).cast("int")
-    parts = F.array(*(F.hash(F.slice("words", step * i + 1, step)) for i in range(PARTS)))
-    long_enough = n >= MIN_WORDS
+    # Words without a letter are no fixed words. They are left out only where some word starts with no letter.
+    lettered = F.trim(F.regexp_replace("masked", r"(?<![^ ])[^\p{L} ]+(?![^ ])", ""))
+    all_start_with_letters = ~F.concat(F.lit(" "), "masked").rlike(r" (?!\p{L})")
+    lines = lines.withColumn("fixed", F.when(n < MIN_WORDS, 0).when(all_start_with_letters, n)
+                                       .otherwise(F.size(F.split(lettered, " +"))))
+    # Where a third of the words or more are numbers or signs, as in tables, the numbers are what the line says.
+    lines = lines.withColumn("has_fields", F.col("fixed") * 3 > n * 2)
+    lines = lines.withColumn("words", F.when(F.col("has_fields"), F.col("words"))
+                                       .when(F.col("fixed") >= MIN_WORDS, F.split(F.trim("line"), " ")))
+    ends = [F.shiftright(n * i, 3) for i in range(PARTS + 1)]   # eighths of the line
+    parts = F.array(*(F.hash(n, F.slice("words", a + 1, b - a)) for a, b in zip(ends, ends[1:])))
+    can_recur = F.col("fixed") >= MIN_WORDS
     return lines.select(
         "doc_id", "text_key", "pos",
-        F.when(long_enough, F.xxhash64(n, F.slice("words", 1, LEADING_WORDS))).alias("leaf"),
-        F.when(long_enough, F.xxhash64("words")).alias("line_key"),
-        F.when(long_enough, parts).alias("parts"))
+        F.when(can_recur, F.xxhash64("words")).alias("line_key"),
+        F.when(can_recur, F.hash("words")).alias("line_check"),
+        F.when(F.col("has_fields") & (F.col("fixed") - F.ceil(n / PARTS) >= MIN_FIXED), parts).alias("parts"))
+
+
+def _varied_lines(distinct: DataFrame) -> DataFrame:
+    """The long lines that agree with another in all parts but one, each with one template they share."""
+    part = [F.col("parts")[i] for i in range(PARTS)]
+    half = PARTS // 2
+    without = [F.xxhash64(F.lit(i), *part[:i], *part[i + 1:]) for i in range(PARTS)]
+    leaves = F.array(F.struct(F.xxhash64(F.lit(0), *part[:half]).alias("leaf"), F.array(*without[half:]).alias("templates")),
+                     F.struct(F.xxhash64(F.lit(1), *part[half:]).alias("leaf"), F.array(*without[:half]).alias("templates")))
+    lines = distinct.where(F.col("parts").isNotNull()).select(*LINE, "first_doc", "last_doc", F.inline(leaves))
+    shared_leaves = stored(lines.groupBy("leaf").count().where("count > 1").select("leaf"), "shared-leaves")
+    lines = stored(lines.join(shared_leaves, "leaf")
+                   .select(*LINE, "first_doc", "last_doc", F.explode("templates").alias("template")), "line-variants")
+    sizes = lines.groupBy("template").agg(F.count("*").alias("lines")).where("lines > 1")
+    return (lines.join(sizes, "template").groupBy(*LINE, "first_doc", "last_doc")
+            .agg(F.max(F.struct("lines", "template"))["template"].alias("template")))
 
 
 def recurring_lines(keys: DataFrame) -> DataFrame:
-    """The lines (leaf, line_key) whose template recurs, with the document that keeps it."""
-    distinct = (keys.where(F.col("leaf").isNotNull() & F.col("doc_id").isNotNull())
-                .groupBy("leaf", "line_key", "parts")
-                .agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")))
+    """The keys of lines whose template recurs, with the document that keeps it."""
+    distinct = (keys.where(F.col("line_key").isNotNull() & F.col("doc_id").isNotNull())
+                .groupBy(*LINE, "parts").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")))
     distinct = stored(distinct, "line-templates")
-    # Leaves of one distinct line need no comparison; the others take their most frequent line.
-    leaders = (distinct.groupBy("leaf")
-               .agg(F.max_by("parts", F.struct("n", "line_key")).alias("leader"), F.count("*").alias("lines"))
-               .where("lines > 1").drop("lines"))
-    agreeing = F.aggregate(F.zip_with("parts", "leader", lambda a, b: (a == b).cast("int")), F.lit(0),
-                           lambda s, x: s + x)
-    templates = (distinct.join(leaders, "leaf", "left")
-                 .withColumn("template", F.when(agreeing >= MIN_AGREEING, F.lit(0)).otherwise(F.col("line_key"))))
-    shared = (templates.groupBy("leaf", "template")
-              .agg(F.min("first_doc").alias("keeper"), F.max("last_doc").alias("last"))
-              .where("keeper < last").drop("last"))
-    return templates.select("leaf", "template", "line_key").join(shared, ["leaf", "template"]).drop("template")
+    varied = stored(_varied_lines(distinct), "varied-lines")
+    keepers = (varied.groupBy("template").agg(F.min("first_doc").alias("keeper"), F.max("last_doc").alias("last"))
+               .where("keeper < last").drop("last"))
+    same = distinct.where("first_doc < last_doc").select(*LINE, F.col("first_doc").alias("keeper"))
+    return (same.unionByName(varied.join(keepers, "template").select(*LINE, "keeper"))
+            .groupBy(*LINE).agg(F.min("keeper").alias("keeper")))
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
@@ -79,8 +97,8 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     source = docs.select("doc_id", "text")
     keys = line_keys(source)
     drops = stored(recurring_lines(keys), "recurring-lines")
-    flags = (keys.select("doc_id", "text_key", "pos", "leaf", "line_key")
-             .join(drops, ["leaf", "line_key"], "left")
+    flags = (keys.select("doc_id", "text_key", "pos", *LINE)
+             .join(drops, LINE, "left")
              .select("doc_id", "text_key", F.struct("pos", (F.col("doc_id") > F.col("keeper")).alias("drop"))
                      .alias("flag"))
              .groupBy("doc_id", "text_key")

@@ -29,6 +29,27 @@ def test_differing_words_are_fields_of_the_template(spark):
     assert [r.n_dropped for _, r in sorted(rows.items())] == [0, 1, 1, 1, 0]
 
 
+def test_numeric_tables_stay(spark):
+    rng = random.Random(7)
+
+    def table(form, n):
+        return "\n".join(form.format(*(rng.randint(0, 999) for _ in range(n))) for _ in range(6))
+
+    forms = [("{} {} {} {} {} {}", 6), ("{}    {}    {}", 3), ("| {} | {} | {} | {} | {} |", 5), ("Spain {} {} {} {} {}", 5),
+             ("gross domestic product at constant prices {} {} {} {}", 4)]
+    docs = [(i, "\n".join(table(*f) for f in forms) + "\n0 0 0 0 0 0") for i in range(4)]
+    rows = clean(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert [(rows[i].text, rows[i].n_dropped) for i in range(4)] == [(t, 0) for _, t in docs]
+
+
+def test_short_sentences_differing_in_one_word_stay(spark):
+    forms = ["What is the capital of {}?", "We went to {} by train", "The old town of {} lies on a river",
+             "In spring the roads to {} are closed by snow"]
+    docs = [(i, "\n".join(f.format(n) for f in forms)) for i, n in enumerate(["France", "France", "Spain", "Italy"])]
+    rows = clean(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert [rows[i].n_dropped for i in range(4)] == [0, 4, 0, 0]
+
+
 def test_repeats_within_a_document_stay(spark):
     t = "one two three four five six\n" * 5
     assert clean(spark.createDataFrame([(1, t)], "doc_id long, text string"))[1].text == t
