@@ -50,6 +50,18 @@ def test_short_sentences_differing_in_one_word_stay(spark):
     assert [rows[i].n_dropped for i in range(4)] == [0, 4, 0, 0]
 
 
+def test_templates_beside_a_more_frequent_line_are_found(spark):
+    frequent = "we thank our dear guests who came from far away and stayed until the end of it all"
+    forms = ["we thank our dear friend {} for the many long and happy years at this place in town",
+             "we thank our dear readers for their letters and wish them all a good year says {} today",
+             "{} has left a message for you that can be read on the board beside the front door"]
+    docs = [(i, "\n".join([frequent, *(f.format(n) for f in forms)])) for i, n in enumerate(["ann", "bob", "carl", "dora"])]
+    docs += [(i, frequent) for i in range(4, 9)]
+    docs.append((9, "we thank our dear friend ann for the two short and rainy years at that house in town"))
+    rows = clean(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert [rows[i].n_dropped for i in range(10)] == [0, 4, 4, 4, 1, 1, 1, 1, 1, 0]
+
+
 def test_repeats_within_a_document_stay(spark):
     t = "one two three four five six\n" * 5
     assert clean(spark.createDataFrame([(1, t)], "doc_id long, text string"))[1].text == t
