@@ -1,11 +1,12 @@
 """Secrets in documents: known forms, and strings that pass as random.
 
 Fixed patterns find assignments, access keys and hexadecimal strings. Other long
-strings that mix letters and digits go through a battery of randomness tests for
+strings go through a battery of randomness tests for
 the encoding their characters suggest. Real secrets pass these tests with evenly
 spread p-values, other strings crowd near zero. From the counts over the whole
 corpus this gives, for each encoding and length, the p-value from which on the
-share of false discoveries stays small.
+share of false discoveries stays small. Lengths with few random strings are counted
+together with their neighbours; an encoding with few in all gets a fixed limit.
 """
 
 from __future__ import annotations
@@ -36,6 +37,9 @@ ALPHABETS = {
 }
 BINS = 20                  # bins of p-values counted over the corpus
 FALSE_DISCOVERIES = 0.05   # accepted share of strings that are not random
+MIN_COUNT = 20             # strings with a p-value of one half or more that an estimate needs
+DEFAULT_LIMIT = 0.05       # least p-value where there are fewer: finds over nine in ten random strings
+CLASSES = (str.isupper, str.islower, str.isdigit)
 
 
 def _upper_tail(z: float) -> float:
@@ -46,8 +50,9 @@ def randomness(text: str) -> tuple[str, float] | None:
     """The encoding a string suggests and the p-value of being uniformly random in it.
 
     Combines by Fisher's method a chi-squared test of the alphabet's uniformity,
-    a test of the number of runs above and below the alphabet's middle, and one
-    of the correlation between neighbouring characters. None if no encoding fits.
+    a test of the number of runs above and below the alphabet's middle, one of the
+    correlation between neighbouring characters, and one of the shares of capitals,
+    small letters and digits. None if no encoding fits.
     """
     body = text.rstrip("=")
     name = next((n for n, a in ALPHABETS.items() if set(body) <= set(a)), None)
@@ -67,8 +72,13 @@ def randomness(text: str) -> tuple[str, float] | None:
     p_runs = 2 * _upper_tail(abs(runs - 1 - (n - 1) / 2) / math.sqrt((n - 1) / 4))
     steps = (x - (k - 1) / 2) / math.sqrt((k * k - 1) / 12)
     p_serial = 2 * _upper_tail(abs((steps[1:] * steps[:-1]).sum()) / math.sqrt(n - 1))
-    half = -sum(math.log(max(p, 1e-300)) for p in (p_chi, p_runs, p_serial))
-    return name, math.exp(-half) * (1 + half + half * half / 2)   # chi-squared tail with 6 degrees of freedom
+    shares = [(sum(map(of, body)), n * sum(map(of, alphabet)) / k) for of in CLASSES]
+    shares = [(seen, due) for seen, due in shares if due]
+    off = sum((seen - due) ** 2 / due for seen, due in shares)
+    p_class = math.exp(-off / 2) if len(shares) == 3 else math.erfc(math.sqrt(off / 2))
+    half = -sum(math.log(max(p, 1e-300)) for p in (p_chi, p_runs, p_serial, p_class))
+    # chi-squared tail with 8 degrees of freedom
+    return name, math.exp(-half) * (1 + half + half ** 2 / 2 + half ** 3 / 6)
 
 
 def find_spans(text: str) -> list[tuple[int, int, int, str | None, float | None]]:
@@ -79,8 +89,6 @@ def find_spans(text: str) -> list[tuple[int, int, int, str | None, float | None]
     base = list(spans)
     for m in CANDIDATE.finditer(text):
         s = m[0]
-        if s.isalpha() or not re.search("[0-9]", s) or not re.search("[A-Za-z]", s):
-            continue
         if any(a < m.end() and m.start() < b for a, b, *_ in base):
             continue
         tested = randomness(s)
@@ -99,6 +107,8 @@ def limits(found: DataFrame) -> dict[str, float]:
     Random strings spread evenly, so those above one half, doubled, estimate
     how many there are. The limit is the lowest at which the accepted strings
     exceed the random ones expected there by no more than ``FALSE_DISCOVERIES``.
+    Where fewer than ``MIN_COUNT`` lie above one half, the nearest lengths of the
+    same encoding count as well; if all are too few, ``DEFAULT_LIMIT`` holds.
     """
     p = F.col("span.p")
     rows = (found.select(F.explode("spans").alias("span")).where(p.isNotNull())
@@ -108,12 +118,22 @@ def limits(found: DataFrame) -> dict[str, float]:
     for r in rows:
         counts.setdefault(r.stratum, np.zeros(BINS))[r.bin] = r["count"]
     found_limits = {}
-    for stratum, c in counts.items():
+    for stratum in counts:
+        encoding, length = stratum.split("/")
+        near = sorted((abs(int(at) - int(length)), other) for other in counts
+                      for name, at in [other.split("/")] if name == encoding)
+        c = np.zeros(BINS)
+        for _, other in near:
+            c += counts[other]
+            if c[BINS // 2:].sum() >= MIN_COUNT:
+                break
+        else:
+            found_limits[stratum] = DEFAULT_LIMIT
+            continue
         random = 2 * c[BINS // 2:].sum()
         accepted = np.cumsum(c[::-1])[::-1]
         expected = random * (BINS - np.arange(BINS)) / BINS
-        fine = accepted - expected <= FALSE_DISCOVERIES * accepted
-        found_limits[stratum] = float(np.argmax(fine & (accepted > 0)) / BINS) if (fine & (accepted > 0)).any() else 2.0
+        found_limits[stratum] = float(np.argmax(accepted - expected <= FALSE_DISCOVERIES * accepted) / BINS)
     return found_limits
 
 
