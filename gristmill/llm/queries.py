@@ -11,8 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gristmill.llm import (bpe_chunks, decontaminate, language_id, line_templates, ngram_join, secret_scan, token_files,
-                           trie_counts, vector_links)
+from gristmill.llm import (bpe_chunks, decontaminate, language_id, line_templates, ngram_join, passage_quality,
+                           secret_scan, token_alignment, token_files, trie_counts, vector_links)
 from gristmill.session import work_dir
 
 
@@ -36,13 +36,17 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated")
 
 
+def _held_out() -> Column:
+    """A quarter of all documents, told by their id, from which no label is learned."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
 def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document; a quarter of them is never trained on."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
-    model = language_id.fit(docs.where(~held_out))
+    model = language_id.fit(docs.where(~_held_out()))
     return (language_id.identify_languages(docs.select("doc_id", "text"), model)
-            .select("doc_id", held_out.alias("held_out"), "lang_pred", "score"))
+            .select("doc_id", _held_out().alias("held_out"), "lang_pred", "score"))
 
 
 def near_duplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,3 +90,18 @@ def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unigram_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens and words of every document."""
     return trie_counts.token_counts(table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document; a quarter of the labels is never trained on."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = passage_quality.fit(docs, table(spark, tables_dir, "labels").where(~_held_out()))
+    return passage_quality.score_quality(docs, model).select(
+        "doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    found = token_alignment.align_tokens(table(spark, tables_dir, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
