@@ -26,8 +26,9 @@ from gristmill.llm.bpe_chunks import blocks
 from gristmill.llm.storage import stored
 from gristmill.llm.word_codes import gather, read_tokenizer
 
-BLOCK_CHARS = 4_000_000
-MAX_KNOWN_WORDS = 1_000_000
+BLOCK_CHARS = 2_000_000        # characters encoded at a time; a longer text is handled alone
+BLOCK_IDS = 1_000_000          # bytes of ids counted or listed at a time
+MAX_KNOWN_WORDS = 400_000      # words remembered before they are forgotten
 SPACE_MARK = "▁"       # stands for a space in the pieces of tokenizer B
 
 
@@ -274,7 +275,7 @@ def align_tokens(docs: DataFrame, tokenizers: tuple[str, str] | None = None, key
     def count(batches):
         pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
-            for block in blocks(batch, "a", 2 * BLOCK_CHARS):
+            for block in blocks(batch, "a", BLOCK_IDS):
                 a, a_cut, b, b_cut = unpack(block)
                 new, n = np.unique(b[b_cut] << 32 | a[a_cut], return_counts=True)
                 pairs, at = np.unique(np.concatenate([pairs, new]), return_inverse=True)
@@ -292,7 +293,7 @@ def align_tokens(docs: DataFrame, tokenizers: tuple[str, str] | None = None, key
         pairs, n, best = table.value
         digits = None
         for batch in batches:
-            for block in blocks(batch, "a", 2 * BLOCK_CHARS):
+            for block in blocks(batch, "a", BLOCK_IDS):
                 a, a_cut, b, b_cut = unpack(block)
                 top = int(max(a.max(initial=0), b.max(initial=0)))
                 if digits is None or len(digits) <= top:
