@@ -5,20 +5,15 @@ ends. All texts of a block are merged in lockstep: two arrays hold each text's
 place in its A and B tokens, every step compares the ends of all texts at once,
 marks a cut where they are equal and moves the place that lies behind (or both);
 texts that are through leave the arrays.
-
-Texts are encoded word by word: neither tokenizer lets a token reach over a single
-space into the next word, so each distinct word is encoded once and remembered.
 """
 
 from __future__ import annotations
 
 import json
 import os
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +23,10 @@ from gristmill.llm.word_codes import gather, read_tokenizer
 
 BLOCK_CHARS = 2_000_000        # characters encoded at a time; a longer text is handled alone
 BLOCK_IDS = 1_000_000          # bytes of ids counted or listed at a time
-MAX_KNOWN_WORDS = 400_000      # words remembered before they are forgotten
-SPACE_MARK = "▁"       # stands for a space in the pieces of tokenizer B
+SPACE_MARK = "\u2581"          # stands for a space in the pieces of tokenizer B
+LATIN = 0xC9                   # least first byte in UTF-8 of characters from U+0240 on
+# How byte-level tokenizers split a text into words.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def default_tokenizers() -> tuple[str, str]:
@@ -49,109 +46,64 @@ def byte_of_char() -> dict[str, int]:
 
 
 class PairEncoder:
-    """Encodes texts with tokenizers A and B, each distinct word once while it is remembered."""
+    """Encodes texts with tokenizers A and B, a space before each text.
+
+    Tokenizer A is run by a faster library from the ranks of its tokens. Merging by
+    rank gives the tokenizer's own ids if each token, taken alone, is merged to itself
+    from its bytes, which is checked. Texts with characters beyond ``LATIN`` go to the
+    tokenizer itself, as the libraries may know different versions of Unicode.
+    """
 
     def __init__(self, a_json: str, b_model: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self.a = Tokenizer.from_str(a_json)
         self.a.encode_special_tokens = True
         self.a.no_padding()
         self.a.no_truncation()
-        if json.loads(a_json)["pre_tokenizer"].get("type") != "ByteLevel":
-            raise ValueError("tokenizer A must work on bytes")
-        self.b = SentencePieceProcessor(model_proto=b_model)
+        split = json.loads(a_json)["pre_tokenizer"]
+        if split.get("type") != "ByteLevel" or not split.get("use_regex", True) or self.a.normalizer:
+            raise ValueError("tokenizer A must be a byte-level BPE with the usual split into words")
         byte = byte_of_char()
         special = {i: t.content.encode() for i, t in self.a.get_added_tokens_decoder().items()}
-        self.a_bytes = [special[i] if i in special else bytes(byte[c] for c in self.a.id_to_token(i))
-                        for i in range(self.a.get_vocab_size(with_added_tokens=True))]
-        pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        if any(SPACE_MARK in p.lstrip(SPACE_MARK) for p in pieces):
-            raise ValueError("tokenizer B must not join words")
+        names = [self.a.id_to_token(i) for i in range(self.a.get_vocab_size(with_added_tokens=True))]
+        self.a_bytes = [special[i] if i in special else bytes(byte[c] for c in t) for i, t in enumerate(names)]
+        self.ranked = None
+        if all(i in special or [t.id for t in self.a.model.tokenize(name)] == [i] for i, name in enumerate(names)):
+            ranks = {t: i for i, t in enumerate(self.a_bytes) if i not in special}
+            self.ranked = Encoding("a", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.b = SentencePieceProcessor(model_proto=b_model)
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE_MARK, " ").encode()
-                        for i, p in enumerate(pieces)]
+                        for i, p in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
         self.a_size = np.fromiter(map(len, self.a_bytes), np.int64, len(self.a_bytes))
         self.b_size = np.fromiter(map(len, self.b_bytes), np.int64, len(self.b_bytes))
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids = [np.zeros(0, np.uint32)] * 2             # of all remembered words, by A and B
-        self.starts = [np.zeros(0, np.int64)] * 2
-        self.lengths = [np.zeros(0, np.int64)] * 2
-        self.exact = np.zeros(0, bool)                      # whether both give back the word's bytes
-
-    def _encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]], list[bool]]:
-        """Ids of each word, or text, with a space before it."""
-        a = [e.ids for e in self.a.encode_batch_fast([" " + w for w in words], add_special_tokens=False)]
-        b = self.b.encode(words, num_threads=1)
-        a_bytes, b_bytes = self.a_bytes, self.b_bytes
-        exact = [b"".join([a_bytes[i] for i in x]) == b"".join([b_bytes[i] for i in y]) == (" " + w).encode()
-                 for w, x, y in zip(words, a, b)]
-        return a, b, exact
-
-    def _learn(self, words: list[str]) -> None:
-        *both, exact = self._encode(words)
-        self.known.update(zip(words, range(len(self.exact), len(self.exact) + len(words))))
-        self.exact = np.concatenate([self.exact, exact])
-        for side, found in enumerate(both):
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            ids = np.fromiter((i for x in found for i in x), np.uint32, lengths.sum())
-            self.starts[side] = np.concatenate([self.starts[side], len(self.ids[side]) + np.cumsum(lengths) - lengths])
-            self.lengths[side] = np.concatenate([self.lengths[side], lengths])
-            self.ids[side] = np.concatenate([self.ids[side], ids])
-
-    def encode(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For A and B, all ids of the texts one after another and the ids of each text.
-
-        A text that either tokenizer does not give back byte for byte has none.
+
+    def encode(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For A and B, all ids of the texts one after another and the number of ids of each text.
+
+        A text that B does not give back byte for byte has none; A works on the bytes themselves.
         """
-        if len(self.known) > MAX_KNOWN_WORDS:
-            self.forget()
-        texts = pc.fill_null(texts, "")
-        found = pc.split_pattern(texts, " ")
-        bounds = found.offsets.to_numpy().astype(np.int64)
-        bounds = bounds - bounds[0]
-        coded = found.flatten().dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False)
-        # a space before white space, or none, belongs to more than the next word
-        whole = np.fromiter((not w or w[0].isspace() for w in words), bool, len(words))
-        codes = coded.indices.to_numpy()
-        alone = np.add.reduceat(whole[codes], bounds[:-1]) > 0 if len(texts) else np.zeros(0, bool)
-        index = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
-        new = np.flatnonzero((index < 0) & ~whole)
-        if len(new):
-            self._learn(words[new].tolist())
-            index[new] = np.arange(len(self.exact) - len(new), len(self.exact))
-        index = np.where(alone.repeat(np.diff(bounds)), 0, index[codes])
-        exact = np.logical_and.reduceat(self.exact[index], bounds[:-1]) if len(self.exact) else np.zeros(len(texts), bool)
-        use = exact & ~alone
-        results = []
-        index = index[use.repeat(np.diff(bounds))]
-        ends = np.concatenate([[0], np.cumsum(np.diff(bounds) * use)])
-        for side in (0, 1):
-            lengths = self.lengths[side][index]
-            sizes = np.diff(np.concatenate([[0], np.cumsum(lengths)])[ends])
-            results.append((self.ids[side][gather(self.starts[side][index], lengths)], sizes))
-        rows = np.flatnonzero(alone & (pc.binary_length(texts).to_numpy() > 0))
-        if len(rows):
-            *both, exact = self._encode(texts.take(pa.array(rows)).to_pylist())
-            for side in (0, 1):
-                parts = [np.array(x if ok else [], np.uint32) for x, ok in zip(both[side], exact)]
-                ids, sizes = results[side]
-                at = np.cumsum(sizes)[rows]
-                added = np.fromiter(map(len, parts), np.int64, len(parts))
-                ids = np.insert(ids, at.repeat(added), np.concatenate(parts))
-                sizes = sizes.copy()
-                sizes[rows] = added
-                results[side] = ids, sizes
-        return results
+        found = [], []
+        for text, b in zip(texts, self.b.encode([t or "" for t in texts], num_threads=1)):
+            a, spaced = (), f" {text or ''}"
+            data = spaced.encode()
+            if not text or b"".join([self.b_bytes[i] for i in b]) != data:
+                b = ()
+            elif self.ranked and np.frombuffer(data, np.uint8).max() < LATIN:
+                a = self.ranked.encode_to_numpy(spaced)
+            else:
+                a = self.a.encode(spaced, add_special_tokens=False).ids
+            found[0].append(np.asarray(a, np.uint32))
+            found[1].append(np.array(b, np.uint32))
+        return [(np.concatenate([np.zeros(0, np.uint32), *side]), np.fromiter(map(len, side), np.int64, len(side)))
+                for side in found]
 
 
 def cuts(a_ends: np.ndarray, a_sizes: np.ndarray, b_ends: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the A tokens, and of the B tokens, that end where a token of the other side ends.
+    """Whether each A token, and each B token, ends where a token of the other side ends.
 
     ``ends`` are byte offsets after each token, over all texts; both sides of a
     text cover the same bytes, so its last tokens always end together.
@@ -171,7 +123,7 @@ def cuts(a_ends: np.ndarray, a_sizes: np.ndarray, b_ends: np.ndarray, b_sizes: n
         live = a < stop
         if not live.all():
             a, b, stop = a[live], b[live], stop[live]
-    return np.flatnonzero(a_cut), np.flatnonzero(b_cut)
+    return a_cut, b_cut
 
 
 def _digits(n: int) -> np.ndarray:
@@ -200,16 +152,27 @@ def group_lists(a: np.ndarray, b: np.ndarray, a_cut: np.ndarray, b_cut: np.ndarr
     return chars[chars != 0].tobytes(), np.diff(total, prepend=0)
 
 
-def _split(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """A binary value for each text from all its numbers."""
-    ends = np.concatenate([[0], np.cumsum(sizes)]) * values.itemsize
-    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(values)])
+def _binary(data: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """A binary value for each text: the bytes of ``data`` up to its end."""
+    offsets = np.concatenate([[0], ends]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
 
+def pack(ids: np.ndarray, flags: np.ndarray, sizes: np.ndarray, kind: str) -> tuple[pa.Array, pa.Array]:
+    """Ids and flags of each text as binary values, a bit for each flag."""
+    octets = -(-sizes // 8)
+    bits = np.zeros(8 * octets.sum(), bool)
+    bits[gather(8 * (np.cumsum(octets) - octets), sizes)] = flags
+    values = ids.astype(kind)
+    return _binary(values, np.cumsum(sizes) * values.itemsize), _binary(np.packbits(bits), np.cumsum(octets))
 
-def _numbers(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
-    """All numbers of a binary column one after another, and how many each row holds."""
-    data = b"".join(column.to_pylist())
-    return np.frombuffer(data, kind), pc.binary_length(column).to_numpy().astype(np.int64) // np.dtype(kind).itemsize
+
+def unpack(ids: pa.Array, flags: pa.Array, sizes: np.ndarray, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts one after another, and the places of those with a flag."""
+    octets = -(-sizes // 8)
+    bits = np.unpackbits(np.frombuffer(b"".join(flags.to_pylist()), np.uint8))
+    return (np.frombuffer(b"".join(ids.to_pylist()), kind).astype(np.int64),
+            np.flatnonzero(bits[gather(8 * (np.cumsum(octets) - octets), sizes)]))
 
 
 def align_tokens(docs: DataFrame, tokenizers: tuple[str, str] | None = None, key: str = "doc_id",
@@ -235,8 +198,12 @@ def align_tokens(docs: DataFrame, tokenizers: tuple[str, str] | None = None, key
     all tasks stays under a few megabytes however many texts there are.
     """
     a_path, b_path = tokenizers or default_tokenizers()
+    a_json = read_tokenizer(a_path)
     with open(b_path, "rb") as f:
-        spec = docs.sparkSession.sparkContext.broadcast({"a": read_tokenizer(a_path), "b": f.read()})
+        spec = docs.sparkSession.sparkContext.broadcast({"a": a_json, "b": f.read()})
+    probe = PairEncoder(a_json, spec.value["b"])
+    a_kind, b_kind = ("<u2" if len(x) <= 1 << 16 else "<u4" for x in (probe.a_bytes, probe.b_bytes))
+    n_ids = max(len(probe.a_bytes), len(probe.b_bytes))
 
     def encode(batches):
         shared = spec.value
@@ -245,44 +212,33 @@ def align_tokens(docs: DataFrame, tokenizers: tuple[str, str] | None = None, key
         encoder = shared["encoder"]
         for batch in batches:
             for block in blocks(batch, "text", BLOCK_CHARS):
-                (a, a_sizes), (b, b_sizes) = encoder.encode(block.column("text"))
+                (a, a_sizes), (b, b_sizes) = encoder.encode(block.column("text").to_pylist())
                 a_cut, b_cut = cuts(np.cumsum(encoder.a_size[a]), a_sizes, np.cumsum(encoder.b_size[b]), b_sizes)
-                groups = np.diff(np.searchsorted(a_cut, np.concatenate([[0], np.cumsum(a_sizes)])))
                 yield pa.RecordBatch.from_arrays(
-                    [block.column("key"), _split(a.astype("<u2" if len(encoder.a_size) <= 1 << 16 else "<u4"), a_sizes),
-                     _split(b.astype("<u2" if len(encoder.b_size) <= 1 << 16 else "<u4"), b_sizes),
-                     pa.array(a_sizes), pa.array(b_sizes), pa.array(groups, pa.int64()),
-                     # tokens of each group, where a text's groups end with its tokens
-                     _split(np.diff(a_cut, prepend=-1).astype("<u4"), groups),
-                     _split(np.diff(b_cut, prepend=-1).astype("<u4"), groups)],
-                    names=["key", "a", "b", "n_a", "n_b", "n_groups", "a_counts", "b_counts"])
+                    [block.column("key"), pa.array(a_sizes), pa.array(b_sizes),
+                     *pack(a, a_cut, a_sizes, a_kind), *pack(b, b_cut, b_sizes, b_kind)],
+                    names=["key", "n_a", "n_b", "a", "a_cuts", "b", "b_cuts"])
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    aligned = stored(rows.mapInArrow(encode, f"key {kind}, a binary, b binary, n_a long, n_b long, n_groups long, "
-                                             "a_counts binary, b_counts binary"), "aligned-tokens")
-
-    def unpack(block):
-        sides = []
-        for side in "ab":
-            n = pc.sum(block.column(f"n_{side}")).as_py() or 0
-            wide = (pc.sum(pc.binary_length(block.column(side))).as_py() or 0) > 2 * n
-            ids, _ = _numbers(block.column(side), "<u4" if wide else "<u2")
-            counts, _ = _numbers(block.column(f"{side}_counts"), "<u4")
-            sides += [ids.astype(np.int64), np.cumsum(counts, dtype=np.int64) - 1]
-        return sides
+    aligned = stored(rows.mapInArrow(encode, f"key {kind}, n_a long, n_b long, a binary, a_cuts binary, b binary, "
+                                             "b_cuts binary"), "aligned-tokens")
+
+    def tokens(block):
+        return [x for side, kind in (("a", a_kind), ("b", b_kind)) for x in unpack(
+            block.column(side), block.column(f"{side}_cuts"), block.column(f"n_{side}").to_numpy(), kind)]
 
     def count(batches):
         pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
             for block in blocks(batch, "a", BLOCK_IDS):
-                a, a_cut, b, b_cut = unpack(block)
+                a, a_cut, b, b_cut = tokens(block)
                 new, n = np.unique(b[b_cut] << 32 | a[a_cut], return_counts=True)
                 pairs, at = np.unique(np.concatenate([pairs, new]), return_inverse=True)
                 counts = np.bincount(at, np.concatenate([counts, n]), len(pairs)).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], names=["pair", "n"])
 
-    totals = (aligned.select("a", "b", "n_a", "n_b", "a_counts", "b_counts").mapInArrow(count, "pair long, n long")
+    totals = (aligned.drop("key").mapInArrow(count, "pair long, n long")
               .groupBy("pair").agg(F.sum("n").alias("n")).orderBy("pair").toArrow())
     pairs, n = totals.column("pair").to_numpy(), totals.column("n").to_numpy()
     first = np.flatnonzero(np.diff(pairs >> 32, prepend=-1))
@@ -291,24 +247,21 @@ def align_tokens(docs: DataFrame, tokenizers: tuple[str, str] | None = None, key
 
     def finish(batches):
         pairs, n, best = table.value
-        digits = None
+        digits = _digits(n_ids)
         for batch in batches:
             for block in blocks(batch, "a", BLOCK_IDS):
-                a, a_cut, b, b_cut = unpack(block)
-                top = int(max(a.max(initial=0), b.max(initial=0)))
-                if digits is None or len(digits) <= top:
-                    digits = _digits(max(1 << 16, top + 1))
+                a, a_cut, b, b_cut = tokens(block)
                 at = np.searchsorted(pairs, b[b_cut] << 32 | a[a_cut])
-                ends = np.concatenate([[0], np.cumsum(block.column("n_groups").to_numpy())])
+                ends = np.searchsorted(a_cut, np.concatenate([[0], np.cumsum(block.column("n_a").to_numpy())]))
+                groups = np.diff(ends)
                 last = np.zeros(len(a_cut), bool)
-                last[ends[1:][np.diff(ends) > 0] - 1] = True
-                data, sizes = group_lists(a, b, a_cut, b_cut, last, digits)
-                texts = np.concatenate([[0], np.cumsum(sizes)])[ends].astype(np.int32)
+                last[ends[1:][groups > 0] - 1] = True
+                data, lengths = group_lists(a, b, a_cut, b_cut, last, digits)
                 sums = [np.diff(np.concatenate([[0], np.cumsum(x[at], dtype=np.int64)])[ends]) for x in (best, n)]
+                texts = np.concatenate([[0], np.cumsum(lengths)])[ends[1:]]
                 yield pa.RecordBatch.from_arrays(
-                    [block.column("key"), *(block.column(c) for c in ("n_a", "n_b", "n_groups", "n_groups")),
-                     *map(pa.array, sums),
-                     pa.Array.from_buffers(pa.string(), len(texts) - 1, [None, pa.py_buffer(texts), pa.py_buffer(data)])],
+                    [block.column("key"), block.column("n_a"), block.column("n_b"),
+                     *(pa.array(x, pa.int64()) for x in (groups, groups, *sums)), _binary(data, texts).cast(pa.string())],
                     names=["key", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
 
     return aligned.mapInArrow(finish, f"key {kind}, n_a long, n_b long, n_groups long, n_links long, n_best long, "
