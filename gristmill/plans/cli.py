@@ -32,7 +32,7 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("word-count", "word-count-gzip", "word-count-routed", "word-count-sharded",
                  "word-count-by-directory", "line-count", "dedup-lines", "top-n-scores", "pack-small-files",
                  "unpack-packed-files", "recompress-text", "merge-year-files", "write-partitioned-by-year",
-                 "enriched-to-avro"):
+                 "enriched-to-avro", "ingest-received-files"):
         sp = sub.add_parser(name)
         sp.add_argument("--input", required=True)
         sp.add_argument("--output", required=True)
@@ -77,6 +77,7 @@ def main(argv: list[str] | None = None) -> None:
             "merge-year-files": lambda: jobs.merge_year_files(spark, i, o, n or 1),
             "write-partitioned-by-year": lambda: jobs.write_partitioned_by_year(spark, i, o),
             "enriched-to-avro": lambda: jobs.enriched_to_avro(spark, i, o),
+            "ingest-received-files": lambda: jobs.ingest_received_files(spark, i, o),
         }
         result = runs[args.job]()
     if result is not None:

@@ -138,9 +138,23 @@ def codec_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fo.codec_inventory(_small_files(spark, tables_dir))
 
 
+def _ingested(spark: SparkSession, tables_dir: str, part: str) -> DataFrame:
+    """One of the tables written by ingesting the received files."""
+    out = work_dir(spark, "received")
+    received.ingest_files(read_table(spark, tables_dir, "received_files"), out)
+    return spark.read.parquet(f"{out}/{part}")
+
+
 def compressed_file_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return received.compressed_file_rejects(read_table(spark, tables_dir, "received_files"))
+    """Archives left out of the ingest, with the reason; all other files are ingested."""
+    return _ingested(spark, tables_dir, "rejected")
 
 
 def resent_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return received.resent_files(read_table(spark, tables_dir, "received_files"))
+    """Files left out of the ingest because an earlier one brought their text."""
+    return _ingested(spark, tables_dir, "resent")
+
+
+def ingest_received_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line of the received files, each text once, damaged archives left out."""
+    return _ingested(spark, tables_dir, "lines")

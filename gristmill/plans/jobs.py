@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gristmill.operators import climate
 from gristmill.operators import files as fo
-from gristmill.operators import layout
+from gristmill.operators import layout, received
 from gristmill.operators import text as t
 from gristmill.operators import weather as w
 from gristmill.schemas import ENRICHED_SCHEMA
@@ -149,6 +149,20 @@ def top_n_scores(spark: SparkSession, source: str, output: str, n: int = 2) -> i
     return rejected
 
 
+def ingest_received_files(spark: SparkSession, inbox: str, output: str) -> dict[str, int]:
+    """Lines of the files in an inbox: damaged archives are passed over, each text is taken once.
+
+    Writes ``lines``, ``ingested``, ``rejected`` and ``resent`` under ``output`` (see
+    :func:`gristmill.operators.received.ingest_files`). A file counts as received when it was last modified.
+    Returns the number of rows of each.
+    """
+    from gristmill.sources.files import read_whole_files
+
+    files = read_whole_files(spark, inbox).withColumnRenamed("modified_at", "received_at")
+    replace_output(spark, output, lambda p: received.ingest_files(files, p))
+    return {part: spark.read.parquet(f"{output}/{part}").count() for part in ("lines", "ingested", "rejected", "resent")}
+
+
 def pack_small_files(spark: SparkSession, source: str, output: str, output_files: int = 1) -> None:
     from gristmill.sources.files import read_whole_files
     fo.pack_files(read_whole_files(spark, source), output, output_files)

@@ -56,14 +56,14 @@ def test_history_replays_the_latest_table(spark, observed):
 
 def test_every_line_is_accounted_for(spark):
     lines = lines_df(spark, [HEADER, "", "\r", obs_line(), obs_line(), obs_line()[:90],
-                             obs_line().replace("  68.0", "  6O.0", 1) if "  68.0" in obs_line() else obs_line()])
+                             obs_line()[:30] + "O" + obs_line()[31:]])
     none = w.parse_stations(lines_df(spark, [STATION_HEADER]))
     one = w.parse_stations(lines_df(spark, [STATION_HEADER, station_line(usaf="100001")]))
     two = one.union(one)
     for stations, fate in ((none, "orphan"), (one, "enriched"), (two, "ambiguous")):
         r = w.ingest_reconciliation(lines, stations).first()
         assert r.lines == 7 == r.headers + r.blank + r.short + r.bad_number + r[fate]
-        assert (r.headers, r.blank, r.short) == (1, 2, 1) and r[fate] >= 2
+        assert (r.headers, r.blank, r.short, r.bad_number, r[fate]) == (1, 2, 1, 1, 2)
 
 
 def test_merging_deliveries_into_a_stored_table(spark, tmp_dir):
@@ -108,9 +108,45 @@ def test_resent_files(spark):
             ("in/c.txt.bz2", bz2.compress(text), "2020-01-03"), ("in/d.txt", b"", "2020-01-01"),
             ("in/e.txt.gz", gzip.compress(text)[:9], "2020-01-01"), ("in/f.txt", b"other", "2020-01-01")]
     files = spark.createDataFrame([(p, bytearray(c), d) for p, c, d in rows], "path string, content binary, received_at string")
-    got = {tuple(r) for r in received.resent_files(files).collect()}
+    checked = received.check_files(files)
+    got = {tuple(r) for r in received.resent_files(checked).collect()}
     assert got == {("in/b.txt", "in/a.txt.gz", 10), ("in/c.txt.bz2", "in/a.txt.gz", 10)}
-    assert [r.path for r in received.compressed_file_rejects(files).collect()] == ["in/e.txt.gz"]
+    assert [r.path for r in received.rejected_files(checked).collect()] == ["in/e.txt.gz"]
+    assert {r.path for r in received.files_to_ingest(checked).collect()} == {"in/a.txt.gz", "in/d.txt", "in/f.txt"}
+
+
+def test_lines_form_alike_however_a_text_is_cut():
+    for text in (b"", b"a", b"a\n", b"\r\n\r\n", b"a\r\nb\rc\n\nd\r", b"\r\r\n\n", b"x" * 9 + b"\r"):
+        want = text.replace(b"\r\n", b"\n").replace(b"\r", b"\n").split(b"\n")
+        want = want[:-1] if not want[-1] else want
+        for size in range(1, 6):
+            pieces = [text[i:i + size] for i in range(0, len(text), size)]
+            assert [x for part in received.text_lines(pieces) for x in part] == want
+
+
+def test_ingest_passes_over_damaged_archives_and_takes_each_text_once(spark, tmp_dir):
+    long = "".join(f"line {i}\r\n" for i in range(150_000)).encode()
+    good = {"a/1.txt.gz": gzip.compress(b"one\n") + gzip.compress(b"two"), "a/2.txt.bz2": bz2.compress(b"caf\xe9\r\n\n"),
+            "b/3.deflate": zlib.compress(long), "b/4.txt": b"plain\rtext", "b/5.txt.gz": b"", "b/6.txt": b""}
+    # made-up damage: cut short, a changed byte, plain text under an archive's name
+    bad = {"a/7.txt.gz": gzip.compress(long)[:-900], "a/8.txt.bz2": b"BZh9" + bz2.compress(long)[5:], "a/9.txt.gz": b"not packed\n"}
+    for path, content in (good | bad).items():
+        os.makedirs(os.path.dirname(f"{tmp_dir}/in/{path}"), exist_ok=True)
+        with open(f"{tmp_dir}/in/{path}", "wb") as f:
+            f.write(content)
+        os.utime(f"{tmp_dir}/in/{path}", (1_600_000_000, 1_600_000_000))
+    with open(f"{tmp_dir}/in/0.txt", "wb") as f:      # sent again later, in the clear
+        f.write(b"one\ntwo")
+    counts = jobs.ingest_received_files(spark, f"{tmp_dir}/in", f"{tmp_dir}/out")
+    assert counts == {"lines": 150_006, "ingested": 6, "rejected": 3, "resent": 1}
+    lines = spark.read.parquet(f"{tmp_dir}/out/lines")
+    short = {(r.path, r.line_no): r.line for r in lines.filter("path != 'b/3.deflate'").collect()}
+    assert short == {("a/1.txt.gz", 1): "one", ("a/1.txt.gz", 2): "two", ("a/2.txt.bz2", 1): "caf\ufffd",
+                     ("a/2.txt.bz2", 2): "", ("b/4.txt", 1): "plain", ("b/4.txt", 2): "text"}
+    assert lines.filter("path = 'b/3.deflate' and line = concat('line ', line_no - 1)").count() == 150_000
+    assert {tuple(r)[::3] for r in spark.read.parquet(f"{tmp_dir}/out/rejected").collect()} == {
+        ("a/7.txt.gz", "truncated"), ("a/8.txt.bz2", "damaged"), ("a/9.txt.gz", "damaged")}
+    assert [tuple(r) for r in spark.read.parquet(f"{tmp_dir}/out/resent").collect()] == [("0.txt", "a/1.txt.gz", 7)]
 
 
 def test_word_index(spark, tmp_dir):

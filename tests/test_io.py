@@ -187,14 +187,14 @@ def test_merge_directories_every_directory_in_order(spark, tmp_dir):
                                "file string, line_no bigint, line string")
     out = f"{tmp_dir}/merged"
     fo.merge_directories(df, out)
-    got = sorted(tuple(r) for r in fo.read_merged(spark, out).collect())
+    got = sorted(tuple(r) for r in fo.read_merged(spark, out).drop("part").collect())
     assert got == [("d1", 1, "STN a1"), ("d1", 2, "a2"), ("d1", 3, "b1"), ("d2", 1, "c1"), ("d2", 2, "")]
     assert len(glob.glob(f"{out}/directory=d1/part-*")) == 1
     rows = [(f"big/f{i:03d}.op", n, f"l{i}-{n}") for i in range(30) for n in range(1, 21)]
     big = spark.createDataFrame(rows, "file string, line_no bigint, line string")
     out2 = f"{tmp_dir}/merged-sharded"
     fo.merge_directories(big, out2, shards_per_directory=4)
-    assert len([p for p in glob.glob(f"{out2}/directory=big/part-*") if not p.endswith(".crc")]) > 1
+    assert len([p for p in glob.glob(f"{out2}/directory=big/part=*/part-*") if not p.endswith(".crc")]) > 1
     got = [r.line for r in fo.read_merged(spark, out2).orderBy("seq").collect()]
     assert got == [r[2] for r in sorted(rows)]
 

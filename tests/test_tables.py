@@ -82,7 +82,8 @@ def test_models_meet_quality_on_held_out_years(spark):
     obs = climate_tables.observations(spark, folder)
     scored = climate_tables.rain_day_classifier(spark, folder).join(
         obs.select("file", "line_no", F.col("hasRain").cast("double").alias("label")), ["file", "line_no"])
-    assert scored.agg(F.min("p_rain"), F.max("p_rain")).first() >= (0.0,)
+    least, most = scored.agg(F.min("p_rain"), F.max("p_rain")).first()
+    assert 0 <= least < most <= 1
     auc = BinaryClassificationEvaluator(rawPredictionCol="p_rain", labelCol="label").evaluate(scored)
     assert auc >= 0.80
     est = climate_tables.mean_temp_imputation(spark, folder).join(
