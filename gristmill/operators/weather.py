@@ -273,19 +273,16 @@ def yearly_stats_by_country(enriched: DataFrame) -> DataFrame:
     ))
 
 
-def ingest_reconciliation(lines: DataFrame, stations: DataFrame) -> DataFrame:
+def account_for(classified: DataFrame, stations: DataFrame) -> DataFrame:
     """Per file, how many of its lines fell into each class on the way to the enriched rows.
 
-    The classes are ``headers``, ``blank``, ``short``, ``bad_number``, and for
-    valid lines ``orphan``, ``ambiguous`` or ``enriched``, by whether their
-    station has no row, several or exactly one. They sum to ``lines``. Lines are
-    counted per file and station before the stations are joined.
+    ``classified`` lines have ``file``, ``kind`` and, if valid, ``stationId``. The classes are
+    ``headers``, ``blank``, ``short``, ``bad_number``, and for valid lines
+    ``orphan``, ``ambiguous`` or ``enriched``, by whether their station has no row,
+    several or exactly one. They sum to ``lines``. Lines are counted per file and
+    station before the stations are joined.
     """
-    line = F.col("line")
-    kind = (F.when(obs.is_header(line), "headers").when(strip_cr(line) == "", "blank")
-            .otherwise(F.coalesce(obs.malformed_reason(line), F.lit("valid"))))
-    counted = (lines.select("file", kind.alias("kind"), F.when(kind == "valid", obs.station_id(line)).alias("stationId"))
-               .groupBy("file", "kind", "stationId").agg(F.count(F.lit(1)).alias("n")))
+    counted = classified.groupBy("file", "kind", "stationId").agg(F.count(F.lit(1)).alias("n"))
     known = stations.groupBy("stationId").agg(F.count(F.lit(1)).alias("rows"))
     fate = F.when(F.col("kind") != "valid", F.col("kind")).when(F.col("rows").isNull(), "orphan").when(
         F.col("rows") > 1, "ambiguous").otherwise("enriched")

@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gristmill.operators import climate
+from gristmill.operators import climate, ingest
 from gristmill.operators import files as fo
 from gristmill.operators import layout, received
 from gristmill.operators import text as t
@@ -23,7 +23,7 @@ from gristmill.operators import weather as w
 from gristmill.schemas import ENRICHED_SCHEMA
 from gristmill.sources import formats
 from gristmill.sources.renames import swap_in
-from gristmill.sources.text import read_lines, read_text, write_key_values, write_text
+from gristmill.sources.text import read_lines, read_text, scan_text, write_key_values, write_text
 from gristmill.streaming.publish import latest_batch, publish_batch, read_published
 
 log = logging.getLogger(__name__)
@@ -51,6 +51,22 @@ def replace_output(spark: SparkSession, output: str, write) -> None:
     swap_in(fs, jvm.org.apache.hadoop.fs.Path(fresh), target, jvm.org.apache.hadoop.fs.Path(aside, target.getName()))
 
 
+def replace_tables(spark: SparkSession, output: str, write) -> dict[str, str]:
+    """Run ``write(path)`` into a fresh folder and put each table it wrote in place under ``output``.
+
+    Nothing is replaced if ``write`` fails. Earlier tables move into ``output/_replaced-<run>``.
+    """
+    run, out = uuid.uuid4().hex[:12], output.rstrip("/")
+    fresh, aside = f"{out}/_writing-{run}", f"{out}/_replaced-{run}"
+    write(fresh)
+    jvm, path, fs = _fs(spark, fresh)
+    fs.mkdirs(jvm.org.apache.hadoop.fs.Path(aside))
+    names = [s.getPath().getName() for s in fs.listStatus(path)]
+    for name in names:
+        swap_in(fs, *(jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}") for folder in (fresh, out, aside)))
+    return {name: f"{out}/{name}" for name in names}
+
+
 def weather_pipeline(spark: SparkSession, observations: str, stations: str, output: str,
                      on_orphan: str = "drop") -> dict[str, str]:
     """Raw daily-summary and station files to enriched Parquet and a yearly report.
@@ -58,33 +74,24 @@ def weather_pipeline(spark: SparkSession, observations: str, stations: str, outp
     Writes under ``output``: ``enriched`` (Snappy Parquet, 40 fields in order),
     ``quarantine`` (malformed observation lines with file, line and reason),
     ``station_quarantine`` (station lines left out, with reason),
-    ``join_violations`` and ``yearly_report`` (computed from the written
-    Parquet, as ``year<TAB>observations<TAB>max_temp<TAB>mean_temp``).
+    ``join_violations``, ``reconciliation`` (what became of every file's lines) and
+    ``yearly_report`` (computed from the written Parquet, as
+    ``year<TAB>observations<TAB>max_temp<TAB>mean_temp``).
+
+    The observation files are read once. If the rows written do not add up to the
+    lines read, the job fails and the earlier output stays in place.
     """
-    out = output.rstrip("/")
-    obs_lines = read_lines(spark, observations)
-    st_lines = read_lines(spark, stations)
-    # Line numbers need a second read, so only the quarantines take them.
-    parsed = w.parse_observations(read_text(spark, observations), keep=())
-    parsed_stations = w.parse_stations(read_text(spark, stations), keep=())
-    paths = {name: f"{out}/{name}" for name in ("enriched", "quarantine", "station_quarantine",
-                                                 "join_violations", "yearly_report")}
-
-    enriched = w.enrich_observations(parsed, parsed_stations, on_orphan=on_orphan)
-    replace_output(spark, paths["enriched"], lambda p: formats.write_parquet(enriched.select(
-        *[F.col(f.name).cast(f.dataType) for f in ENRICHED_SCHEMA.fields]), p, compression="snappy"))
-    replace_output(spark, paths["quarantine"],
-                   lambda p: formats.write_parquet(w.quarantine_observation_lines(obs_lines), p))
-    replace_output(spark, paths["station_quarantine"],
-                   lambda p: formats.write_parquet(w.quarantine_station_lines(st_lines), p))
-    replace_output(spark, paths["join_violations"],
-                   lambda p: formats.write_parquet(w.join_violations(parsed, parsed_stations), p))
-    report = w.yearly_report(formats.read_parquet(spark, paths["enriched"], ENRICHED_SCHEMA))
-    line = F.concat_ws("\t", "year", F.col("observations").cast("string"), F.col("max_temp").cast("string"),
-                       F.col("mean_temp").cast("string"))
-    replace_output(spark, paths["yearly_report"],
-                   lambda p: write_text(report.orderBy("year").select(line.alias("value")).coalesce(1), p))
-    return paths
+    def write(folder: str) -> None:
+        station_lines = read_lines(spark, stations)
+        account = ingest.write_observations(scan_text(spark, observations), station_lines, folder, on_orphan)
+        log.info("weather_pipeline: %s", account)
+        formats.write_parquet(w.quarantine_station_lines(station_lines), f"{folder}/station_quarantine")
+        report = w.yearly_report(formats.read_parquet(spark, f"{folder}/enriched", ENRICHED_SCHEMA))
+        line = F.concat_ws("\t", "year", F.col("observations").cast("string"), F.col("max_temp").cast("string"),
+                           F.col("mean_temp").cast("string"))
+        write_text(report.orderBy("year").select(line.alias("value")).coalesce(1), f"{folder}/yearly_report")
+
+    return replace_tables(spark, output, write)
 
 
 YEARLY_STATS = {

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gristmill.operators import learn
+from gristmill.operators import ingest, learn
 from gristmill.operators import sketches as sk
 from gristmill.operators import weather as w
 from gristmill.plans.tables import read_table
+from gristmill.session import work_dir
 
 
 def _lines(spark: SparkSession, tables_dir: str):
@@ -90,5 +91,8 @@ def station_climate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every file's lines, held against the rows that an ingest wrote."""
     gsod, stations = _lines(spark, tables_dir)
-    return w.ingest_reconciliation(gsod, w.parse_stations(stations))
+    out = work_dir(spark, "observations")
+    ingest.write_observations(gsod.select("file", "line_no", "line"), stations, out)
+    return spark.read.parquet(f"{out}/reconciliation")

@@ -47,20 +47,22 @@ def _per_split(splits: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= BROADCAST_SPLITS else stored
 
 
-def number_lines(scan: DataFrame) -> DataFrame:
+def number_lines(lines: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Add ``line_no`` to scanned lines carrying ``_path``, ``_blk`` (split start) and ``_id``
     (a monotonically increasing id taken at the scan).
 
+    ``lines`` may be a part of the lines of a ``scan``, which then tells their numbers.
+
     Lines of one split are read in order by one task, so their ids are
     consecutive. A small aggregate gives each split its first id and line count;
     a running sum over the splits of a file gives the lines before it. That
     per-split table is stored, counted and joined back (see :func:`_per_split`).
     """
-    blocks = scan.groupBy("_path", "_blk").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    blocks = (lines if scan is None else scan).groupBy("_path", "_blk").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = F.sum("_n").over(Window.partitionBy("_path").orderBy("_blk")
                               .rowsBetween(Window.unboundedPreceding, -1))
     blocks = blocks.select("_path", "_blk", "_first", F.coalesce(before, F.lit(0)).alias("_before"))
-    return (scan.join(_per_split(blocks), ["_path", "_blk"])
+    return (lines.join(_per_split(blocks), ["_path", "_blk"])
             .withColumn("line_no", F.col("_before") + F.col("_id") - F.col("_first") + 1)
             .drop("_before", "_first"))
 
@@ -72,6 +74,12 @@ def read_lines(spark: SparkSession, path: str, root: str | None = None) -> DataF
         relative_to(F.col("_path"), base).alias("file"), "line_no", "line")
 
 
+def scan_text(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """Lines with ``file`` and the columns from which :func:`number_lines` can tell their numbers later."""
+    base = qualified(spark, root or path)
+    return _scan(spark, path).withColumn("file", relative_to(F.col("_path"), base))
+
+
 def scan_columns() -> list:
     """The columns :func:`number_lines` needs, for a text scan (batch or streaming)."""
     return [F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_blk"),

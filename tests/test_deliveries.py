@@ -8,7 +8,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
-from gristmill.operators import climate, deliveries, received
+from gristmill.operators import climate, deliveries, ingest, received
 from gristmill.operators import files as fo
 from gristmill.operators import text as t
 from gristmill.operators import weather as w
@@ -56,16 +56,37 @@ def test_history_replays_the_latest_table(spark, observed):
 
 def test_every_line_is_accounted_for(spark):
     lines = lines_df(spark, [HEADER, "", "\r", obs_line(), obs_line(), obs_line()[:90],
-                             obs_line()[:30] + "O" + obs_line()[31:]])
+                             obs_line()[:26] + "O" + obs_line()[27:]])
     none = w.parse_stations(lines_df(spark, [STATION_HEADER]))
     one = w.parse_stations(lines_df(spark, [STATION_HEADER, station_line(usaf="100001")]))
     two = one.union(one)
     for stations, fate in ((none, "orphan"), (one, "enriched"), (two, "ambiguous")):
-        r = w.ingest_reconciliation(lines, stations).first()
+        r = w.account_for(ingest.classify_lines(lines), stations).first()
         assert r.lines == 7 == r.headers + r.blank + r.short + r.bad_number + r[fate]
         assert (r.headers, r.blank, r.short, r.bad_number, r[fate]) == (1, 2, 1, 1, 2)
 
 
+def test_ingest_that_loses_rows_fails_and_keeps_the_earlier_output(spark, tmp_dir, monkeypatch):
+    for folder, text in (("gsod", [HEADER, obs_line(), "", obs_line(day="20200106"), obs_line()[:50], obs_line(usaf=7)]),
+                         ("meta", [STATION_HEADER, station_line()])):
+        os.makedirs(f"{tmp_dir}/{folder}")
+        with open(f"{tmp_dir}/{folder}/a.txt", "w") as f:
+            f.write("\n".join(text) + "\n")
+
+    def run():
+        return jobs.weather_pipeline(spark, f"{tmp_dir}/gsod", f"{tmp_dir}/meta", f"{tmp_dir}/out")
+
+    account = spark.read.parquet(run()["reconciliation"]).collect()
+    assert [tuple(r) for r in account] == [("a.txt", 6, 1, 1, 1, 0, 1, 0, 2)]
+    write = formats.write_parquet
+    for table in ("enriched", "quarantine"):
+        monkeypatch.setattr(formats, "write_parquet", lambda df, path, *a, table=table, **k: write(
+            df.limit(df.count() - 1) if path.endswith(f"/{table}") else df, path, *a, **k))
+        with pytest.raises(ingest.LostRows, match=table):
+            run()
+        assert spark.read.parquet(f"{tmp_dir}/out/enriched").count() == 2
+
+
 def test_merging_deliveries_into_a_stored_table(spark, tmp_dir):
     def land(name, *lines):
         os.makedirs(f"{tmp_dir}/{name}")
