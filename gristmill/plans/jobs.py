@@ -21,10 +21,10 @@ from gristmill.operators import layout, received
 from gristmill.operators import text as t
 from gristmill.operators import weather as w
 from gristmill.schemas import ENRICHED_SCHEMA
-from gristmill.sources import formats
+from gristmill.session import stored
+from gristmill.sources import formats, snapshots
 from gristmill.sources.renames import swap_in
 from gristmill.sources.text import read_lines, read_text, scan_text, write_key_values, write_text
-from gristmill.streaming.publish import latest_batch, publish_batch, read_published
 
 log = logging.getLogger(__name__)
 
@@ -187,34 +187,43 @@ def merge_year_files(spark: SparkSession, source: str, output: str, shards_per_d
     fo.merge_directories(read_lines(spark, source), output, shards_per_directory)
 
 
-def compact_parquet_files(spark: SparkSession, table: str, column: str = "year") -> list[str]:
+def compact_parquet_files(spark: SparkSession, table: str, column: str = "year") -> int:
     return fo.compact_partitions(spark, table, column, ENRICHED_SCHEMA)
 
 
+STATION_BUCKETS = 64
+
+
 def merge_station_days(spark: SparkSession, delivery: str, table: str, received_at: str) -> dict[str, int]:
     """Merge a delivery of raw observation files into a stored table of the latest line per station-day.
 
     ``received_at`` (``yyyy-MM-dd HH:mm:ss``) ranks the delivery: an older one
-    never replaces a newer line, and merging one again changes nothing. Each
-    merge publishes a whole new version of the table by one rename, so readers
-    (:func:`stored_station_days`) see the table before or after it. Earlier
-    versions stay until removed.
+    never replaces a newer line, and merging one again changes nothing. The table
+    is bucketed by station, and only buckets of stations in the delivery are
+    rewritten. If another merge publishes in between, this one merges again with
+    the newer version, so neither is lost. Readers (:func:`stored_station_days`)
+    see the table before or after a merge.
     """
     arrived = F.to_timestamp_ntz(F.lit(received_at))
     lines = read_lines(spark, delivery).withColumn("received_at", arrived)
-    offers = climate.latest_station_days(w.parse_observations(lines, keep=("file", "line_no", "received_at")))
-    schema = offers.schema
-    versions = read_published(spark, table, schema)
-    last = versions.agg(F.max("batch_id")).first()[0]
-    merged = offers if last is None else climate.merge_latest(versions.filter(F.col("batch_id") == last), offers)
-    version = 0 if last is None else last + 1
-    publish_batch(merged, table, version)
-    return {"version": version, "station_days": stored_station_days(spark, table, schema).count()}
+    offers = stored(climate.latest_station_days(w.parse_observations(lines, keep=("file", "line_no", "received_at"))),
+                    "delivery")
+    bucket = F.pmod(F.xxhash64("stationId"), F.lit(STATION_BUCKETS)).cast("string")
+    touched = [r[0] for r in offers.select(bucket).distinct().collect()]
+    version = snapshots.current_version(spark, table)
+    while touched:
+        current = snapshots.read_snapshot(spark, table, offers.schema, touched, version)
+        try:
+            version = snapshots.replace_partitions(climate.merge_latest(current, offers), table, bucket, version)
+            break
+        except snapshots.Overtaken:
+            version = snapshots.current_version(spark, table)
+    return {"version": version, "buckets": len(touched), "station_days": offers.count()}
 
 
 def stored_station_days(spark: SparkSession, table: str, schema) -> DataFrame:
     """The newest version of a table kept by :func:`merge_station_days`."""
-    return latest_batch(read_published(spark, table, schema))
+    return snapshots.read_snapshot(spark, table, schema)
 
 
 def write_partitioned_by_year(spark: SparkSession, enriched: str, output: str) -> None:

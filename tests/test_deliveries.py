@@ -13,7 +13,7 @@ from gristmill.operators import files as fo
 from gristmill.operators import text as t
 from gristmill.operators import weather as w
 from gristmill.plans import climate_tables, jobs
-from gristmill.sources import formats
+from gristmill.sources import formats, snapshots
 from gristmill.sources.files import write_files
 from gristmill.streaming import text_streams as ts
 from tests.conftest import data_dir, lines_df
@@ -87,7 +87,7 @@ def test_ingest_that_loses_rows_fails_and_keeps_the_earlier_output(spark, tmp_di
         assert spark.read.parquet(f"{tmp_dir}/out/enriched").count() == 2
 
 
-def test_merging_deliveries_into_a_stored_table(spark, tmp_dir):
+def test_merging_deliveries_into_a_stored_table(spark, tmp_dir, monkeypatch):
     def land(name, *lines):
         os.makedirs(f"{tmp_dir}/{name}")
         with open(f"{tmp_dir}/{name}/a.op", "w") as f:
@@ -109,6 +109,26 @@ def test_merging_deliveries_into_a_stored_table(spark, tmp_dir):
     jobs.merge_station_days(spark, old, f"{tmp_dir}/table", "2021-02-01 00:00:00")
     assert temps() == merged
 
+    # a delivery of one other station leaves the first one's files alone
+    before = snapshots.partitions(spark, f"{tmp_dir}/table", 2)
+    other = land("other", obs_line(usaf=100002, day="20200104", tmax=9.0))
+    assert jobs.merge_station_days(spark, other, f"{tmp_dir}/table", "2021-02-01 00:00:00")["buckets"] == 1
+    after = snapshots.partitions(spark, f"{tmp_dir}/table", 3)
+    assert len(after) == 2 and before.items() <= after.items()
+
+    # another merge publishes while this one is at work: both are kept
+    replace, late = snapshots.replace_partitions, land("late", obs_line(day="20200105", tmax=1.0))
+
+    def overtaken(*args):
+        monkeypatch.setattr(snapshots, "replace_partitions", replace)
+        jobs.merge_station_days(spark, late, f"{tmp_dir}/table", "2021-06-01 00:00:00")
+        return replace(*args)
+
+    monkeypatch.setattr(snapshots, "replace_partitions", overtaken)
+    last = land("last", obs_line(day="20200106", tmax=2.0))
+    assert jobs.merge_station_days(spark, last, f"{tmp_dir}/table", "2021-06-02 00:00:00")["version"] == 5
+    assert temps() == merged | {"20200104": 9.0, "20200105": 1.0, "20200106": 2.0}
+
 
 def test_faults_of_archives():
     text = b"some text\n" * 5000

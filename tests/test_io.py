@@ -5,6 +5,7 @@ import glob
 import gzip
 import hashlib
 import os
+import threading
 import zlib
 
 import pytest
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from gristmill.operators import files as fo
 from gristmill.operators import layout
 from gristmill.schemas import PERSON_AVRO_SCHEMA, PERSON_SCHEMA, PERSON_V2_AVRO_SCHEMA
-from gristmill.sources import formats, sequence
+from gristmill.sources import formats, sequence, snapshots
 from gristmill.sources.files import read_whole_files, write_files
 from gristmill.sources.text import read_lines, read_text, read_text_offsets
 
@@ -199,16 +200,36 @@ def test_merge_directories_every_directory_in_order(spark, tmp_dir):
     assert got == [r[2] for r in sorted(rows)]
 
 
-def test_compact_partitions_keeps_rows(spark, tmp_dir):
-    table = f"{tmp_dir}/table"
+def test_readers_see_every_row_while_partitions_are_compacted(spark, tmp_dir):
+    table, schema = f"{tmp_dir}/table", "id bigint, year string"
     df = spark.range(500).select(F.col("id"), (F.col("id") % 3).cast("string").alias("year"))
     df.repartition(20).write.partitionBy("year").parquet(table)
-    swapped = fo.compact_partitions(spark, table, "year", "id bigint, year string")
-    assert sorted(swapped) == ["year=0", "year=1", "year=2"]
-    for y in "012":
-        assert len(glob.glob(f"{table}/year={y}/*.parquet")) == 1
-    back = spark.read.schema("id bigint, year string").parquet(table)
-    assert sorted(r.id for r in back.collect()) == list(range(500))
+    seen, done = [], threading.Event()
+
+    def read():
+        while not done.is_set():
+            seen.append(sorted(r.id for r in fo.read_compacted(spark, table, schema).collect()))
+
+    reader = threading.Thread(target=read)
+    reader.start()
+    assert [fo.compact_partitions(spark, table, "year", schema) for _ in range(3)] == [0, 1, 2]
+    done.set()
+    reader.join()
+    assert len(seen) > 2 and all(ids == list(range(500)) for ids in seen)
+    files = fo.read_compacted(spark, table, schema).select("year", "_metadata.file_path").distinct().collect()
+    assert sorted(r.year for r in files) == ["0", "1", "2"]
+    assert spark.read.schema(schema).parquet(table).count() == 500
+
+
+def test_only_one_writer_publishes_a_version(spark, tmp_dir):
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "n int, k string")
+    assert snapshots.replace_partitions(rows, tmp_dir, F.col("k"), -1) == 0
+    assert snapshots.replace_partitions(rows.filter("n = 2").withColumn("n", F.lit(3)), tmp_dir, F.col("k"), 0) == 1
+    with pytest.raises(snapshots.Overtaken):
+        snapshots.replace_partitions(rows, tmp_dir, F.col("k"), 0)
+    assert {r.n for r in snapshots.read_snapshot(spark, tmp_dir, rows.schema).collect()} == {1, 3}
+    assert {r.n for r in snapshots.read_snapshot(spark, tmp_dir, rows.schema, version=0).collect()} == {1, 2}
+    assert {r.n for r in snapshots.read_snapshot(spark, tmp_dir, rows.schema, ["b"]).collect()} == {3}
 
 
 def test_routed_and_sharded_layout(spark, tmp_dir):
