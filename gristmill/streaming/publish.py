@@ -60,6 +60,67 @@ def latest_by_key(published: DataFrame, keys: list[str], values: list[str]) -> D
     return published.groupBy(*keys).agg(latest).select(*keys, *[F.col("_v")[v].alias(v) for v in values])
 
 
+def _covering(spark: SparkSession, table: str, first: int = 0, last: int | None = None) -> tuple[list[str], list[str]]:
+    """The fewest folders that hold batches ``first`` to ``last``: merged ranges, then single batches."""
+    root, fs = _fs(spark, table)
+    ranges_root, _ = _fs(spark, f"{table}/_merged")
+    names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+    batches = sorted(int(n.removeprefix("batch_id=")) for n in names if n.startswith("batch_id="))
+    ranges: dict[int, int] = {}
+    if fs.exists(ranges_root):
+        for name in (s.getPath().getName() for s in fs.listStatus(ranges_root)):
+            if not name.startswith("_"):
+                a, b = map(int, name.split("-"))
+                if last is None or b <= last:
+                    ranges[a] = max(b, ranges.get(a, -1))
+    merged, single, next_ = [], [], first
+    for batch in batches:
+        if batch >= next_ and (last is None or batch <= last):
+            if batch in ranges:
+                merged.append(f"{table}/_merged/{batch}-{ranges[batch]}")
+                next_ = ranges[batch] + 1
+            else:
+                single.append(f"{table}/batch_id={batch}")
+                next_ = batch + 1
+    return merged, single
+
+
+def read_latest(spark: SparkSession, table: str, schema: StructType, keys: list[str], first: int = 0,
+                last: int | None = None, with_batch: bool = False) -> DataFrame:
+    """For each key, the row of the latest batch that updated it, read from as few folders as possible."""
+    full = StructType([*schema.fields, StructField("batch_id", LongType())])
+    merged, single = _covering(spark, table.rstrip("/"), first, last)
+    parts = [spark.read.schema(full).parquet(*merged)] if merged else []
+    if single:
+        parts.append(spark.read.schema(full).option("basePath", table).parquet(*single))
+    rows = parts[0] if parts else spark.createDataFrame([], full)
+    for more in parts[1:]:
+        rows = rows.unionByName(more)
+    values = [f.name for f in schema.fields if f.name not in keys]
+    return latest_by_key(rows.withColumn("_batch", F.col("batch_id")), keys,
+                         [*values, "_batch"]).withColumnRenamed("_batch", "batch_id").select(
+        *schema.names, *(["batch_id"] if with_batch else []))
+
+
+def merge_batches(spark: SparkSession, table: str, schema: StructType, keys: list[str], batch_id: int,
+                  fan: int = 10) -> None:
+    """Merge the batches up to ``batch_id`` wherever it completes a range of ``fan``, ``fan``^2, ... batches.
+
+    A merged range keeps each key's latest row. Whatever the number of batches,
+    they are covered by fewer than ``fan`` folders per power of ``fan``. The batches
+    themselves stay for readers at work on them. Running again changes nothing.
+    """
+    size = fan
+    while (batch_id + 1) % size == 0:
+        first = batch_id + 1 - size
+        final, fs = _fs(spark, f"{table.rstrip('/')}/_merged/{first}-{batch_id}")
+        if not fs.exists(final):
+            pending, _ = _fs(spark, f"{table.rstrip('/')}/_merged/_{uuid.uuid4().hex[:12]}")
+            read_latest(spark, table, schema, keys, first, batch_id, with_batch=True).write.parquet(pending.toString())
+            rename(fs, pending, final)
+        size *= fan
+
+
 def latest_batch(published: DataFrame) -> DataFrame:
     """Rows of the most recent published batch."""
     last = published.agg(F.max("batch_id")).scalar()

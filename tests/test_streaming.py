@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gristmill.operators import text as t
 from gristmill.streaming import text_streams as ts
 from gristmill.streaming import weather_streams as ws
-from gristmill.streaming.publish import publish_batch, read_published
+from gristmill.streaming.publish import merge_batches, publish_batch, read_published
 from tests.conftest import lines_df
 from tests.helpers import HEADER, STATION_HEADER, obs_line, station_line
 
@@ -39,6 +39,20 @@ def test_word_count_survives_restart(spark, tmp_dir):
     assert got == {"x": 3, "y": 1, "z": 1}
 
 
+def test_current_counts_open_few_folders_however_many_batches(spark, tmp_dir):
+    expected = {}
+    for batch in range(67):
+        rows = [(f"w{batch % 7}", batch), (f"only{batch}", 1)]
+        expected.update(rows)
+        publish_batch(spark.createDataFrame(rows, ts.WORD_COUNTS).coalesce(1), tmp_dir, batch)
+        merge_batches(spark, tmp_dir, ts.WORD_COUNTS, ["word"], batch, fan=4)
+    merge_batches(spark, tmp_dir, ts.WORD_COUNTS, ["word"], 63, fan=4)
+    counts = ts.current_word_counts(spark, tmp_dir)
+    assert {r.word: r["count"] for r in counts.collect()} == expected
+    folders = {os.path.dirname(f) for f in counts.inputFiles()}
+    assert sorted(os.path.basename(f) for f in folders) == ["0-63", "batch_id=64", "batch_id=65", "batch_id=66"]
+
+
 @pytest.mark.parametrize("per_trigger", [1, None])
 def test_dedup_first_file_once(spark, tmp_dir, per_trigger):
     src, table, ck = f"{tmp_dir}/in", f"{tmp_dir}/seen", f"{tmp_dir}/ck"
