@@ -45,12 +45,11 @@ def line_keys(docs: DataFrame) -> DataFrame:
                                        .when(F.col("fixed") >= MIN_WORDS, F.split(F.trim("line"), " ")))
     ends = [F.shiftright(n * i, 3) for i in range(PARTS + 1)]   # eighths of the line
     parts = F.array(*(F.hash(n, F.slice("words", a + 1, b - a)) for a, b in zip(ends, ends[1:])))
-    can_recur = F.col("fixed") >= MIN_WORDS
-    return lines.select(
-        "doc_id", "text_key", "pos",
-        F.when(can_recur, F.xxhash64("words")).alias("line_key"),
-        F.when(can_recur, F.hash("words")).alias("line_check"),
-        F.when(F.col("has_fields") & (F.col("fixed") - F.ceil(n / PARTS) >= MIN_FIXED), parts).alias("parts"))
+    lines = lines.withColumn("parts", F.when(F.col("has_fields") & (F.col("fixed") - F.ceil(n / PARTS) >= MIN_FIXED), parts))
+    # a long line is known by its parts, whose hashes are there already
+    keys = [F.when(F.col("parts").isNotNull(), key("parts")).when(F.col("fixed") >= MIN_WORDS, key("words")).alias(name)
+            for key, name in zip((F.xxhash64, F.hash), LINE)]
+    return lines.select("doc_id", "text_key", "pos", *keys, "parts")
 
 
 def _varied_lines(distinct: DataFrame) -> DataFrame:
@@ -95,7 +94,7 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     as one document.
     """
     source = docs.select("doc_id", "text")
-    keys = line_keys(source)
+    keys = stored(line_keys(source), "line-keys")
     drops = stored(recurring_lines(keys), "recurring-lines")
     flags = (keys.select("doc_id", "text_key", "pos", *LINE)
              .join(drops, LINE, "left")
