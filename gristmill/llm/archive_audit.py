@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gristmill.llm.storage import stored
 from gristmill.sources.paths import qualified, relative_to
 
-RECORD_START = "WARC/1.0\r\n"
+RECORD_START = "WARC/1."    # begins the version line of each record, 1.0 or 1.1
 RANGE_BYTES = 65_536    # offsets covered by a leaf
 FAN_OUT = 16            # children of a node
 
@@ -28,7 +28,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     Returns ``archive`` (path below ``path``; part files of one folder are one
     archive, in name order), ``start`` and ``length`` in bytes of the
-    decompressed archive, ``digest`` (SHA-256) and ``record_id``. A payload that
+    decompressed archive (format version 1.0 or 1.1), ``digest`` (SHA-256) and ``record_id``. A payload that
     itself holds a WARC version line is hashed in several pieces, the later ones
     usually without an id. Bytes that are not valid text are hashed as they are.
     """

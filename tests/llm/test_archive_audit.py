@@ -7,8 +7,8 @@ from gristmill.llm import archive_audit
 
 
 def record(i, body):
-    # An invented archive record.
-    return (b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:test:%d>\r\nContent-Length: %d\r\n\r\n" % (i, len(body))
+    # An invented archive record, of either version of the format.
+    return (b"WARC/1.%d\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:test:%d>\r\nContent-Length: %d\r\n\r\n" % (i % 2, i, len(body))
             + body + b"\r\n\r\n")
 
 
@@ -55,3 +55,9 @@ def test_offsets_across_splits(spark, tmp_dir):
     sizes = [len(record(*x)) for x in bodies(400)]
     assert [r.start for r in rows] == [sum(sizes[:i]) for i in range(400)]
     assert [r.record_id for r in rows] == [f"<urn:test:{i}>" for i in range(400)]
+
+
+def test_no_archives(spark, tmp_dir):
+    for side in "ab":
+        os.makedirs(f"{tmp_dir}/{side}")
+    assert archive_audit.audit(spark, f"{tmp_dir}/a", f"{tmp_dir}/b").count() == 0
