@@ -36,8 +36,8 @@ MAX_TRAINING_ROWS = 2000     # labelled texts per language used for training
 UNDETERMINED = "und"
 
 
-# Whether each code point is a letter; those beyond the table are not.
-LETTER = np.array([chr(c).isalpha() for c in range(0x32000)] + [False])
+# Whether each code point is a letter; planes beyond the table hold none.
+LETTER = np.array([chr(c).isalpha() for c in range(0x40000)] + [False])
 
 
 def family_of(language: str) -> str:

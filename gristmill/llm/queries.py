@@ -80,11 +80,10 @@ def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document."""
     found = secret_scan.find_secrets(table(spark, tables_dir, "documents"))
     base = F.filter("spans", lambda s: s["kind"] < secret_scan.KINDS.index("random"))
-    return found.select(
-        "doc_id", *(F.size(F.filter("spans", _is_kind(k))).cast("long").alias(f"n_{name}")
-                    for k, name in enumerate(secret_scan.KINDS)),
-        F.sha2(secret_scan.joined(base).cast("binary"), 256).alias("base_sha256"),
-        secret_scan.joined(F.col("spans")).alias("spans"))
+    *counts, n_random = (F.size(F.filter("spans", _is_kind(k))).cast("long").alias(f"n_{name}")
+                         for k, name in enumerate(secret_scan.KINDS))
+    return found.select("doc_id", *counts, F.sha2(secret_scan.joined(base).cast("binary"), 256).alias("base_sha256"),
+                        secret_scan.joined(F.col("spans")).alias("spans"), n_random)
 
 
 def unigram_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

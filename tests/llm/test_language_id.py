@@ -33,7 +33,7 @@ def test_held_out_texts_and_odd_rows(spark):
 
 def test_one_language_or_none(spark):
     schema = "text string, lang string"
-    texts = ["abc", "1", None]
+    texts = ["\U000323af", "1", None]   # a letter of the last plane that has some
     assert language_id.predict(language_id.fit(spark.createDataFrame([("ab c", "fi")], schema)), texts) == \
         (["fi", "und", "und"], [1.0, 0.0, 0.0])
     assert language_id.predict(language_id.fit(spark.createDataFrame([], schema)), texts)[0] == ["und"] * 3
