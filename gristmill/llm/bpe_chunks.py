@@ -18,8 +18,8 @@ from gristmill.llm.word_codes import WordEncoder, default_tokenizer, gather, per
 
 WINDOW = 8                    # characters the rolling hash covers
 MEAN_CHUNK = 512              # characters between cuts, on average; a power of two
-BLOCK_CHARS = 4_000_000       # characters handled at a time
-MAX_CACHED_IDS = 10_000_000   # ids of remembered chunks, before they are forgotten
+BLOCK_CHARS = 2_000_000       # characters handled at a time
+MAX_CACHED_IDS = 5_000_000    # ids of remembered chunks, before they are forgotten
 
 
 def cut_points(codes: np.ndarray) -> np.ndarray:

@@ -39,6 +39,29 @@ def test_exact_copies_with_short_lines_go(spark, tmp_dir):
     assert set(_run(spark, tmp_dir, docs, [])) == {0, 1, 3}
 
 
+def test_near_copies_leave_no_scraps(spark, tmp_dir):
+    rng = random.Random(12)
+    notice = "all of these words recur at the end of several documents"
+    originals = [text(rng, 240) + "\n" + notice for _ in range(4)]
+    copies = []
+    for original in originals:
+        lines = original.split("\n")
+        for k in (1, 9):
+            changed = list(lines)
+            changed[k] = " ".join(["quite", *changed[k].split(" ")[1:]])
+            copies.append("\n".join(changed))
+    texts = [text(rng, 50) + "\n" + notice, *originals, *copies]
+    docs = [(i, t, ("aa", "bb")[i % 2], None, len(t), "x", 7) for i, t in enumerate(texts)]
+    schema = SCHEMA + ", original string, document int"
+    frame = spark.createDataFrame(docs, schema)
+    cleaned = corpus_pipeline.drop_recurring_lines(spark, frame, tmp_dir)
+    assert cleaned.schema == frame.schema
+    rows = {r.doc_id: r for r in cleaned.collect()}
+    assert [rows[i].text for i in range(len(texts))] == [texts[0], *(t.removesuffix("\n" + notice) for t in texts[1:])]
+    assert all(r.n_chars == len(r.text) for r in rows.values())
+    assert {r.doc_id for r in corpus_pipeline.keep_one_of_near_duplicates(spark, cleaned, tmp_dir).collect()} == {*range(5)}
+
+
 def test_unlabelled_documents_and_no_documents(spark, tmp_dir):
     rng = random.Random(6)
     docs = [(i, text(rng, 50), None, "s", 1) for i in range(4)]
