@@ -28,19 +28,21 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Remove lines kept in an earlier document, documents of which nothing else is left, and exact copies.
+    """Remove lines kept in an earlier document, and documents of which nothing else is left.
 
-    Copies are told by their whole text, as short lines always stay and would be left of them.
+    Near duplicates count as one document here: they would otherwise be cut down to
+    the lines in which they differ, and the next stage could not tell them as copies.
     """
-    docs_by_text = docs.withColumn("whole_text", F.md5("text"))
-    originals = stored(docs_by_text.where(F.col("text").rlike(r"\S")).groupBy("whole_text")
-                       .agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("last_copy"))
-                       .where("original < last_copy").drop("last_copy"), "copied-texts")
-    found = line_templates.drop_recurring_lines(docs_by_text).join(originals, "whole_text", "left")
-    return (found.where(F.coalesce(F.col("doc_id") <= F.col("original"), F.lit(True)))
-            .where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
-            .withColumn("n_chars", F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars")))
-            .select(docs.columns))
+    copies = (ngram_join.near_duplicates(docs).where(~F.col("kept"))
+              .select(F.col("doc_id").alias("copy"), F.col("class_id").alias("original")))
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("document")
+    grouped = (docs.select(others, "text").join(copies, F.col("document.doc_id") == F.col("copy"), "left")
+               .select("document", "text", F.coalesce("original", "document.doc_id").alias("doc_id")))
+    found = line_templates.drop_recurring_lines(grouped).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
+    length = F.when(F.col("n_dropped") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(
+        F.col("document.n_chars"))
+    return found.select(*(F.col("text") if c == "text" else length.alias(c) if c == "n_chars"
+                          else F.col(f"document.`{c}`").alias(c) for c in docs.columns))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
