@@ -22,44 +22,72 @@ from gristmill.llm.word_codes import WordEncoder, default_tokenizer, gather, per
 
 BLOCK_CHARS = 4_000_000   # characters of text in a block, or one longer document
 MIN_USES = 4              # occurrences that make a rule pay
-MAX_ROUNDS = 12
-SLOT_BITS = 19
-MIN_SAVING = 0.01         # share of the sequence a round must save to go on
+SLOT_BITS = 19            # size of the table that counts pairs, as a power of two
 END = 1                   # id after each document
 
 
+def _every_second(joined: np.ndarray) -> np.ndarray:
+    """The first, third, fifth... item of each run; ``joined`` tells which items continue the run before them."""
+    starts = np.flatnonzero(np.append(True, ~joined))
+    n = len(joined) + 1
+    return (np.arange(n) - np.repeat(starts, np.diff(np.append(starts, n)))) % 2 == 0
+
+
 def compress(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray]:
-    """Replace frequent pairs by symbols from ``first_symbol`` on.
+    """Replace pairs that occur ``MIN_USES`` times or more by symbols from ``first_symbol`` on.
 
     Returns the sequence and the rules, a row of two symbols for each new one.
-    A round replaces all frequent pairs at once, taking overlapping ones from
-    left to right.
+    A round replaces many pairs at once, taking overlapping ones from left to
+    right. Replacing pairs never makes another pair of old symbols more
+    frequent, so a pair found too rare is not looked at again.
     """
     sequence = ids.astype(np.int64)
-    rules = np.zeros((0, 2), np.int64)
-    for _ in range(MAX_ROUNDS):
-        if len(sequence) < 2 * MIN_USES:
-            break
-        top = first_symbol + len(rules)
-        pairs = sequence[:-1] * top + sequence[1:]
+    waits = np.ones(len(sequence), bool)   # places whose pair may still pay
+    waits[-1:] = False
+    rules = [np.zeros((0, 2), np.int64)]
+    top = first_symbol
+    while len(at := np.flatnonzero(waits)) >= MIN_USES:
+        pairs = sequence[at] * top + sequence[at + 1]
         # Each slot of a hash table counts one pair; pairs that lose theirs wait for a later round.
-        slot = ((pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-        owner = np.zeros(1 << SLOT_BITS, np.int64)
+        bits = min(SLOT_BITS, len(at).bit_length() + 1)
+        slot = ((pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)).astype(np.int64)
+        owner = np.zeros(1 << bits, np.int64)
         owner[slot] = pairs
         counted = owner[slot] == pairs
-        uses = np.bincount(slot[counted], minlength=len(owner))
-        likely = np.flatnonzero(counted & (uses[slot] >= MIN_USES))
-        run = np.flatnonzero(np.diff(likely, prepend=-2) > 1)
-        within = np.arange(len(likely)) - np.repeat(run, np.diff(np.append(run, len(likely))))
-        chosen = likely[within % 2 == 0]
+        uses = np.bincount(slot[counted], minlength=len(owner))[slot]
+        often = counted & (uses >= MIN_USES)
+        waits[at[counted & ~often]] = False
+        at, slot, uses = at[often], slot[often], uses[often]
+        if not len(at):
+            continue
+        touches = np.diff(at) == 1
+        chosen = _every_second(touches)
         pays = np.bincount(slot[chosen], minlength=len(owner)) >= MIN_USES
-        chosen = chosen[pays[slot[chosen]]]
-        if len(chosen) < max(1, MIN_SAVING * len(sequence)):
-            break
-        sequence[chosen] = (top - 1 + np.cumsum(pays))[slot[chosen]]
-        sequence = np.delete(sequence, chosen + 1)
-        rules = np.concatenate([rules, np.stack([owner[pays] // top, owner[pays] % top], axis=1)])
-    return sequence, rules
+        if not pays.any():
+            # Overlapping pairs stood in each other's way, so the more frequent one goes first.
+            # In a run of one id its pair overlaps itself, and may be rarer than it seemed.
+            alone = _every_second(touches & (slot[1:] == slot[:-1]))
+            rare = np.bincount(slot[alone], minlength=len(owner)) < MIN_USES
+            waits[at[rare[slot]]] = False
+            rank = np.where(alone & ~rare[slot], (uses << SLOT_BITS) + slot, -1)
+            chosen = rank >= 0
+            chosen[1:] &= ~(touches & (rank[:-1] > rank[1:]))
+            chosen[:-1] &= ~(touches & (rank[1:] > rank[:-1]))
+            pays = np.bincount(slot[chosen], minlength=len(owner)) >= MIN_USES
+        chosen &= pays[slot]
+        at, slot = at[chosen], slot[chosen]
+        if not len(at):
+            continue
+        sequence[at] = (top - 1 + np.cumsum(pays))[slot]
+        waits[at] = True
+        waits[at[at > 0] - 1] = True
+        keep = np.ones(len(sequence), bool)
+        keep[at + 1] = False
+        sequence, waits = sequence[keep], waits[keep]
+        waits[-1] = False
+        rules.append(np.stack([owner[pays] // top, owner[pays] % top], axis=1))
+        top += len(rules[-1])
+    return sequence, np.concatenate(rules)
 
 
 def expansion_lengths(rules: np.ndarray, first_symbol: int) -> np.ndarray:

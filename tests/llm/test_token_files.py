@@ -26,6 +26,20 @@ def test_grammar_round_trip_and_random_access():
     assert len(sequence) + 2 * len(rules) < 40 * 300 / 4
 
 
+def test_no_pair_that_pays_is_left():
+    rng = np.random.default_rng(6)
+    phrases = [rng.integers(0, 300, n) for n in (2, 3, 5, 9, 40)]
+    for ids in (rng.integers(0, 30, 9000), np.concatenate([phrases[i] for i in rng.integers(0, 5, 3000)]),
+                np.repeat(rng.integers(0, 9, 700), rng.integers(1, 9, 700)), np.tile([1, 2, 3, 2], 500)):
+        sequence, _ = token_files.compress(ids, 300)
+        ends: dict[tuple[int, int], list[int]] = {}
+        for i, pair in enumerate(zip(sequence.tolist(), sequence[1:].tolist())):
+            places = ends.setdefault(pair, [])
+            if not places or places[-1] < i:
+                places.append(i + 1)
+        assert max(map(len, ends.values()), default=0) < token_files.MIN_USES
+
+
 def test_files_hold_every_document_in_order(spark, tmp_dir, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK_CHARS", 3000)
     rng = random.Random(5)
