@@ -8,8 +8,9 @@ to places in the original text.
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +19,11 @@ from pyspark.sql import functions as F
 
 from gristmill.llm.bpe_chunks import blocks
 from gristmill.llm.ngram_join import LETTERS
+from gristmill.llm.storage import stored
 
 WINDOW = 13                   # words
-MAX_BENCHMARK_CHARS = 20_000_000   # benchmark text held by one automaton; more text takes more passes
+WINDOW_ROWS = 10_000          # windows of an item made at a time
+MAX_WINDOW_CHARS = 8_000_000  # about what one automaton holds; more takes more passes
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")   # the same words in the text as it was
 
 
@@ -31,39 +34,35 @@ def normalised(text: str | None) -> tuple[str, int]:
     return (b" " + b" ".join(words) + b" ").decode("latin-1"), len(words)
 
 
-def windows(items: list[tuple[str, str | None]], size: int = WINDOW) -> dict[str, tuple[int, set[str]]]:
-    """Each window's string with its number of words and the items that hold it."""
-    found: dict[str, tuple[int, set[str]]] = {}
-    for item, text in items:
-        words = normalised(text)[0].split(" ")[1:-1]
-        words = [w for w in words if w]
-        for i in range(max(1, len(words) - size + 1) if words else 0):
-            part = words[i:i + size]
-            found.setdefault(" " + " ".join(part) + " ", (len(part), set()))[1].add(item)
-    return found
-
-
-def _blocks_of_items(benchmark: DataFrame, most: int) -> Iterator[list[tuple[str, str | None]]]:
-    """The benchmark in parts of bounded size, so that it never has to fit in memory as a whole."""
-    held, size = [], 0
-    for row in benchmark.toLocalIterator():
-        held.append((row.item, row.text))
-        size += len(row.text or "")
-        if size >= most:
-            yield held
-            held, size = [], 0
-    if held:
-        yield held
-
-
-def _scan(docs: DataFrame, patterns, with_spans: bool) -> DataFrame:
+def windows(benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
+    """Each distinct ``window`` of the items (``item``, ``text``), its number of words ``n`` and the ``items`` that hold it."""
+
+    def run(batches):
+        for batch in batches:
+            for item, text in zip(batch.column("item").to_pylist(), batch.column("text").to_pylist()):
+                words = [w for w in normalised(text)[0].split(" ") if w]
+                n = max(1, len(words) - size + 1) if words else 0
+                for k in range(0, n, WINDOW_ROWS):
+                    parts = [words[i:i + size] for i in range(k, min(k + WINDOW_ROWS, n))]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([item] * len(parts), pa.string()), pa.array([f" {' '.join(p)} " for p in parts]),
+                         pa.array(map(len, parts), pa.int32())], names=["item", "window", "n"])
+
+    return (benchmark.select("item", "text").mapInArrow(run, "item string, window string, n int")
+            .groupBy("window").agg(F.first("n").alias("n"), F.collect_set("item").alias("items")))
+
+
+def _scan(docs: DataFrame, share: DataFrame, with_spans: bool) -> DataFrame:
+    """Where the windows of a share that fits in memory occur in each document."""
+    patterns = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in share.select("window", "n", "items").collect()])
+
     def run(batches):
         import ahocorasick
 
         table = patterns.value
         automaton = ahocorasick.Automaton()
-        for i, (text, (n, _)) in enumerate(table):
-            automaton.add_word(text, (i, n))
+        for i, (window, n, _) in enumerate(table):
+            automaton.add_word(window, (i, n))
         if table:
             automaton.make_automaton()
         for batch in batches:
@@ -83,7 +82,7 @@ def _scan(docs: DataFrame, patterns, with_spans: bool) -> DataFrame:
                                 ranges.append((a, b))
                     counts.append(n_words)
                     hits.append([{"start": a, "end": b} for a, b in ranges])
-                    items.append(sorted({item for i in {i for _, (i, _) in ends} for item in table[i][1][1]}))
+                    items.append(sorted({item for i in {i for _, (i, _) in ends} for item in table[i][2]}))
                     spans.append(_places(text, ranges) if with_spans and ranges else [])
                 yield pa.RecordBatch.from_arrays(
                     [block.column("doc_id"), pa.array(counts, pa.int64()),
@@ -105,7 +104,7 @@ def _places(text: str, ranges: list[tuple[int, int]]) -> list[dict[str, int]]:
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, with_spans: bool = True,
-                   most_chars: int = MAX_BENCHMARK_CHARS) -> DataFrame:
+                   most_chars: int = MAX_WINDOW_CHARS) -> DataFrame:
     """Benchmark passages in every whole document.
 
     Words are runs of ASCII letters and digits (letters in lower case) and
@@ -118,22 +117,27 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, with_spans: bool = Tru
 
     A null or empty text has no words and no hits. Items with the same id are
     one item; an item without an id counts under the id ``null``. An empty
-    benchmark leaves all documents clean. A benchmark too large for one
-    automaton is matched in several passes over the documents; ``doc_id`` must
-    then be unique.
+    benchmark leaves all documents clean. Windows beyond about ``most_chars``
+    characters are matched in several passes over the documents, each with its own
+    share of them.
     """
-    sc = docs.sparkSession.sparkContext
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("null")).alias("item"), "text")
-    passes = [_scan(docs, sc.broadcast(sorted(windows(part).items())), with_spans)
-              for part in _blocks_of_items(items, most_chars)] or [_scan(docs, sc.broadcast([]), with_spans)]
-    hits = passes[0]
-    if len(passes) > 1:
-        for p in passes[1:]:
-            hits = hits.union(p)
+    found = stored(windows(items), "benchmark-windows")
+    chars = found.agg(F.sum(F.length("window") + F.length(F.array_join("items", ",")))).first()[0] or 0
+    passes = math.ceil(chars / most_chars)
+    if passes <= 1:
+        hits = _scan(docs, found, with_spans)
+    else:
+        # A number of its own tells rows with equal ids apart.
+        rows = stored(docs.select(F.struct(F.monotonically_increasing_id().alias("row"), "doc_id").alias("doc_id"), "text"),
+                      "documents-to-scan")
+        share = F.pmod(F.xxhash64("window"), F.lit(passes))
+        hits = reduce(DataFrame.union, [stored(_scan(rows, found.where(share == k), with_spans), f"hits-{k}")
+                                        for k in range(passes)])
         hits = hits.groupBy("doc_id").agg(
             F.max("n_words").alias("n_words"),
             *(F.array_sort(F.flatten(F.collect_list(c))).alias(c) for c in ("hits", "items", "spans")))
-        hits = hits.select("doc_id", "n_words", _joined("hits").alias("hits"),
+        hits = hits.select("doc_id.doc_id", "n_words", _joined("hits").alias("hits"),
                            F.array_distinct("items").alias("items"), _joined("spans").alias("spans"))
     n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda s, h: s + h["end"] - h["start"])
     return (hits.withColumn("n_hit", n_hit)
