@@ -23,7 +23,8 @@ from gristmill.llm.storage import stored
 
 COSINE = 0.9
 RECALL = 0.99         # of pairs exactly at COSINE; higher above it
-LISTS = 24            # lists a vector enters
+LISTS = 24            # lists a vector enters at least
+BLOCK_VALUES = 4_000_000   # projections held at a time
 GROUP_ROWS = 1024     # vectors of one list compared in one task at a time
 
 
@@ -46,6 +47,11 @@ class Projections:
 
     def furthest(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The lists each unit vector enters, and its projections there."""
+        step = max(1, BLOCK_VALUES // max(4 * len(self.first), self.lists ** 2))
+        found = [self._furthest(unit[k:k + step]) for k in range(0, len(unit), step)]
+        return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+
+    def _furthest(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         tops = []
         for part in (self.first, self.second):
             p = unit @ part.T
@@ -69,24 +75,35 @@ def collisions(lists_a, values_a, lists_b, values_b, window: float) -> tuple[np.
     return hit.sum(axis=(1, 2)), shared.min(axis=1)
 
 
-def calibrate(projections: Projections, cosine: float, recall: float, pairs: int = 2000) -> tuple[float, int]:
-    """Window width and collision count that simulated pairs at ``cosine`` reach with ``recall``."""
-    dimensions = projections.first.shape[1]
+def calibrate(dimensions: int, parts: int, cosine: float, recall: float,
+              pairs: int = 4000) -> tuple[int, float, int]:
+    """Number of lists to enter, window width and collision count that find simulated pairs at ``cosine`` with ``recall``.
+
+    The more directions there are, the fewer of their furthest ones two vectors
+    share. So the vectors enter more lists until enough pairs meet at all.
+    """
+    projections = Projections(dimensions, parts)
     if dimensions < 2:
-        return math.inf, 1
+        return projections.lists, math.inf, 1
     rng = np.random.default_rng(1)
     u, other = _unit(rng.normal(size=(pairs, dimensions))), rng.normal(size=(pairs, dimensions))
     other = _unit(other - (other * u).sum(axis=1, keepdims=True) * u)
     v = cosine * u + math.sqrt(1 - cosine ** 2) * other
-    (la, va), (lb, vb) = projections.furthest(u), projections.furthest(v)
-    same = la[:, :, None] == lb[:, None, :]
-    apart = np.abs(va[:, :, None] - vb[:, None, :])[same]
-    window = float(np.quantile(apart, 0.9999)) if len(apart) else math.inf
-    counts, _ = collisions(la, va, lb, vb, window)
-    return window, max(1, int(np.quantile(counts, 1 - recall, method="lower")))
-
-
-def _enter_lists(vectors: DataFrame, parts: int) -> DataFrame:
+    while True:
+        (la, va), (lb, vb) = projections.furthest(u), projections.furthest(v)
+        step = max(1, BLOCK_VALUES // projections.lists ** 2)
+        blocks = [slice(k, k + step) for k in range(0, pairs, step)]
+        apart = np.concatenate([np.abs(va[k][:, :, None] - vb[k][:, None, :])[la[k][:, :, None] == lb[k][:, None, :]]
+                                for k in blocks])
+        window = float(np.quantile(apart, 0.9999)) if len(apart) else math.inf
+        counts = np.concatenate([collisions(la[k], va[k], lb[k], vb[k], window)[0] for k in blocks])
+        enough = int(np.quantile(counts, 1 - recall, method="lower"))
+        if enough or projections.lists == 4 * parts * parts:
+            return projections.lists, window, max(1, enough)
+        projections = Projections(dimensions, parts, math.ceil(1.25 * projections.lists))
+
+
+def _enter_lists(vectors: DataFrame, parts: int, calibrated: dict[int, tuple[int, float, int]]) -> DataFrame:
     """Per vector its lists (tagged with the number of dimensions) and projections."""
 
     def run(batches):
@@ -96,8 +113,9 @@ def _enter_lists(vectors: DataFrame, parts: int) -> DataFrame:
             sizes = np.fromiter(map(len, rows), np.int64, len(rows))
             for d in np.unique(sizes).tolist():
                 at = np.flatnonzero(sizes == d)
-                projections = made.setdefault(d, Projections(d, parts))
-                lists, values = projections.furthest(_unit(np.stack([rows[i] for i in at])))
+                if d not in made:
+                    made[d] = Projections(d, parts, calibrated[d][0])
+                lists, values = made[d].furthest(_unit(np.stack([rows[i] for i in at])))
                 lists += d << 40
                 part = batch.take(pa.array(at))
                 yield pa.RecordBatch.from_arrays(
@@ -107,15 +125,11 @@ def _enter_lists(vectors: DataFrame, parts: int) -> DataFrame:
     return vectors.mapInArrow(run, "id long, weight long, vector binary, lists array<long>, values array<float>")
 
 
-def _linked(cosine: float, recall: float, parts: int):
-    known: dict[int, tuple[float, int]] = {}
-
+def _linked(cosine: float, calibrated: dict[int, tuple[int, float, int]]):
     def linked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of rows in one list that collide often enough, are close, and meet in no earlier list."""
         x = _unit(np.stack([np.frombuffer(v) for v in table.column("vector").to_pylist()]))
-        if x.shape[1] not in known:
-            known[x.shape[1]] = calibrate(Projections(x.shape[1], parts), cosine, recall)
-        window, enough = known[x.shape[1]]
+        _, window, enough = calibrated[x.shape[1]]
         name = table.column("group")[0].as_py()
         here = table.column("value").to_numpy()
         order = np.argsort(here, kind="stable")
@@ -163,10 +177,12 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE, recall: float = REC
                                                                        F.count("*").alias("weight"))
     distinct = stored(distinct.select("id", "weight", "vector"), "distinct-vectors")
     parts = max(8, math.ceil(math.sqrt(distinct.count()) / 2))
-    placed = stored(_enter_lists(distinct, parts), "projections")
+    dimensions = distinct.select((F.octet_length("vector") / 8).cast("int")).distinct().collect()
+    calibrated = {d: calibrate(d, parts, cosine, recall) for d, in dimensions}
+    placed = stored(_enter_lists(distinct, parts, calibrated), "projections")
     in_lists = placed.select("*", F.explode(F.arrays_zip("lists", "values")).alias("at")).select(
         "id", "weight", "vector", "lists", "values", F.col("at.lists").alias("group"), F.col("at.values").alias("value"))
-    found = stored(compare_groups(in_lists, "group", "id", GROUP_ROWS, _linked(cosine, recall, parts)), "vector-links")
+    found = stored(compare_groups(in_lists, "group", "id", GROUP_ROWS, _linked(cosine, calibrated)), "vector-links")
     links = found.groupBy(F.col("member").alias("id")).agg(F.sum("links").alias("links"))
     classes = components(found.select(F.col("member").alias("a"), F.col("least").alias("b")))
     of_vectors = (distinct.join(links, "id", "left").join(classes.withColumnRenamed("node", "id"), "id", "left")

@@ -49,10 +49,10 @@ def test_no_rows(spark):
     assert vector_links.near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-@pytest.mark.parametrize("parts", [8, 100])
+@pytest.mark.parametrize("parts", [8, 100, 500, 5000])   # up to a hundred million vectors
 def test_recall_at_the_cosine_itself(parts):
-    projections = vector_links.Projections(64, parts)
-    window, enough = vector_links.calibrate(projections, 0.9, 0.99)
+    lists, window, enough = vector_links.calibrate(64, parts, 0.9, 0.99)
+    projections = vector_links.Projections(64, parts, lists)
     rng = np.random.default_rng(9)
     u, w = (vector_links._unit(rng.normal(size=(3000, 64))) for _ in range(2))
     w = vector_links._unit(w - (w * u).sum(axis=1, keepdims=True) * u)
