@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -86,10 +88,12 @@ def find_spans(text: str) -> list[tuple[int, int, int, str | None, float | None]
     spans = [(m.start(), m.end(), 0, None, None) for m in ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 6]
     spans += [(m.start(), m.end(), 1, None, None) for m in ACCESS.finditer(text)]
     spans += [(m.start(), m.end(), 2, None, None) for m in HEX.finditer(text)]
-    base = list(spans)
+    spans.sort(key=lambda s: s[0])
+    starts, reach = [s[0] for s in spans], list(accumulate((s[1] for s in spans), max))
     for m in CANDIDATE.finditer(text):
         s = m[0]
-        if any(a < m.end() and m.start() < b for a, b, *_ in base):
+        before = bisect_left(starts, m.end())
+        if before and reach[before - 1] > m.start():
             continue
         tested = randomness(s)
         if tested:
