@@ -99,3 +99,17 @@ def test_publish_is_at_most_once(spark, tmp_dir):
     assert publish_batch(df, tmp_dir, 0) is True
     assert publish_batch(df, tmp_dir, 0) is False
     assert read_published(spark, tmp_dir, ts.WORD_COUNTS).count() == 3
+
+
+def test_stream_state_has_no_more_partitions_than_cores(spark, tmp_dir):
+    cores, before = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    _land(f"{tmp_dir}/in", "a.txt", "x y\nx\n", 1000)
+    spark.conf.set("spark.sql.shuffle.partitions", str(4 * cores + 8))
+    try:
+        for start, name in ((ts.start_word_count, "counts"), (ts.start_dedup, "seen")):
+            _run(start(spark, f"{tmp_dir}/in", f"{tmp_dir}/{name}", f"{tmp_dir}/ck-{name}"))
+            stores = [d for d in os.listdir(f"{tmp_dir}/ck-{name}/state/0") if d.isdigit()]
+            assert len(stores) == max(2, cores)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(4 * cores + 8)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
