@@ -113,3 +113,18 @@ def test_stream_state_has_no_more_partitions_than_cores(spark, tmp_dir):
         assert spark.conf.get("spark.sql.shuffle.partitions") == str(4 * cores + 8)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_weather_streams_work_out_the_stations_once(spark, tmp_dir, monkeypatch):
+    stations = lines_df(spark, [STATION_HEADER, station_line(usaf="100001")])
+    for i in range(3):
+        _land(f"{tmp_dir}/in", f"2020/{i}.op", "\n".join([HEADER, obs_line()[:90], obs_line(tmax=50.0 + i)]) + "\n", 1000 + i)
+    calls = []
+    unique = ws.w.unique_stations
+    monkeypatch.setattr(ws.w, "unique_stations", lambda s: calls.append(1) or unique(s))
+    _run(ws.start_ingest(spark, f"{tmp_dir}/in", stations, f"{tmp_dir}/rows", f"{tmp_dir}/bad", f"{tmp_dir}/ck",
+                         max_files_per_trigger=1))
+    assert len(calls) == 1
+    assert ws.enriched_rows(spark, f"{tmp_dir}/rows").count() == 3
+    bad = ws.quarantined_lines(spark, f"{tmp_dir}/bad").collect()
+    assert sorted((r.file, r.line_no, r.reason) for r in bad) == [(f"2020/{i}.op", 2, "short") for i in range(3)]
