@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gristmill.session import stored
 from gristmill.sources.text import write_key_values
 
 
@@ -47,9 +48,55 @@ def read_key_values(spark: SparkSession, output: str, value_type: str = "bigint"
                       F.regexp_extract(F.col("_metadata.file_path"), r"/[^/=]+=([^/]*)/[^/]*$", 1).alias("route"))
 
 
+def _pack(batches):
+    """Sorted rows with ``_file`` and ``_task`` to compressed pieces, numbered in order within the task."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    number = 0
+    for batch in batches:
+        rows = batch.drop_columns(["_file", "_task"])
+        for file in pc.unique(batch.column("_file")):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_batch(rows.filter(pc.equal(batch.column("_file"), file)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([file.as_py()], pa.int32()), batch.column("_task").slice(0, 1), pa.array([number], pa.int64()),
+                 pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["_file", "_task", "_number", "_rows"])
+            number += 1
+
+
+def _unpack(batches):
+    import pyarrow as pa
+
+    for batch in batches:
+        for piece in batch.column("_rows"):
+            yield from pa.ipc.open_stream(piece.as_buffer())
+
+
+def sorted_pieces(df: DataFrame, files: int, cluster: str, order: list[str]) -> DataFrame:
+    """The rows of ``df`` in compressed pieces; ``_file``, then ``_task`` and ``_number``, give their sorted order.
+
+    Tasks sort ranges of about equal size: rows with equal ``order`` are split by
+    their hash, so a large cluster is shared out too. The rows are stored first, as
+    finding the ranges takes a pass of its own.
+    """
+    file = F.pmod(F.xxhash64(cluster), F.lit(files)).cast("int")
+    ranged = (stored(df, "unsorted").withColumn("_file", file).withColumn("_tie", F.xxhash64(*df.columns))
+              .repartitionByRange("_file", *order, "_tie").drop("_tie").sortWithinPartitions("_file", *order))
+    return ranged.withColumn("_task", F.spark_partition_id()).mapInArrow(
+        _pack, "_file int, _task int, _number bigint, _rows binary")
+
+
 def write_clustered(df: DataFrame, output: str, files: int, cluster: str, order: list[str]) -> None:
-    """Parquet in ``files`` files; all rows of a ``cluster`` value in one file, sorted by ``order`` within it."""
-    (df.repartition(files, cluster).sortWithinPartitions(*order)
+    """Parquet in ``files`` files; all rows of a ``cluster`` value in one file, sorted by ``order`` within it.
+
+    Many tasks sort the rows; the one that writes a file only puts their
+    compressed pieces in order, so it reads and holds a fraction of the rows' size.
+    """
+    (sorted_pieces(df, files, cluster, order)
+     .repartitionById(files, F.col("_file")).sortWithinPartitions("_task", "_number").select("_rows")
+     .mapInArrow(_unpack, df.schema)
      .write.mode("errorifexists").option("compression", "snappy").parquet(output))
 
 
