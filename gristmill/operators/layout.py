@@ -81,7 +81,7 @@ def sorted_pieces(df: DataFrame, files: int, cluster: str, order: list[str]) ->
     their hash, so a large cluster is shared out too. The rows are stored first, as
     finding the ranges takes a pass of its own.
     """
-    file = F.pmod(F.xxhash64(cluster), F.lit(files)).cast("int")
+    file = F.pmod(F.hash(cluster), F.lit(files)).cast("int")
     ranged = (stored(df, "unsorted").withColumn("_file", file).withColumn("_tie", F.xxhash64(*df.columns))
               .repartitionByRange("_file", *order, "_tie").drop("_tie").sortWithinPartitions("_file", *order))
     return ranged.withColumn("_task", F.spark_partition_id()).mapInArrow(
