@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from gristmill.operators import text as t
 from gristmill.streaming import text_streams as ts
 from gristmill.streaming import weather_streams as ws
-from gristmill.streaming.publish import merge_batches, publish_batch, read_published
+from gristmill.streaming.publish import (FILE_MANAGER, PLAIN_FILE_MANAGER, merge_batches, publish_batch, read_published,
+                                         start_stream)
 from tests.conftest import lines_df
 from tests.helpers import HEADER, STATION_HEADER, obs_line, station_line
 
@@ -128,3 +129,18 @@ def test_weather_streams_work_out_the_stations_once(spark, tmp_dir, monkeypatch)
     assert ws.enriched_rows(spark, f"{tmp_dir}/rows").count() == 3
     bad = ws.quarantined_lines(spark, f"{tmp_dir}/bad").collect()
     assert sorted((r.file, r.line_no, r.reason) for r in bad) == [(f"2020/{i}.op", 2, "short") for i in range(3)]
+
+
+def test_checkpoints_in_local_folders_avoid_a_process_per_file(spark, tmp_dir):
+    class Writer:
+        def start(self):
+            return spark.conf.get(FILE_MANAGER, None)
+
+    assert start_stream(spark, Writer(), f"{tmp_dir}/ck") == PLAIN_FILE_MANAGER
+    assert spark.conf.get(FILE_MANAGER, None) is None
+    spark.conf.set(FILE_MANAGER, "chosen.by.the.user")
+    try:
+        assert start_stream(spark, Writer(), f"{tmp_dir}/ck") == "chosen.by.the.user"
+        assert spark.conf.get(FILE_MANAGER) == "chosen.by.the.user"
+    finally:
+        spark.conf.unset(FILE_MANAGER)
