@@ -32,8 +32,9 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Near duplicates count as one document here: they would otherwise be cut down to
     the lines in which they differ, and the next stage could not tell them as copies.
+    Everything runs as DataFrame expressions.
     """
-    copies = (ngram_join.near_duplicates(docs).where(~F.col("kept"))
+    copies = (ngram_join.near_duplicate_classes(docs).where("doc_id <> class_id")
               .select(F.col("doc_id").alias("copy"), F.col("class_id").alias("original")))
     others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("document")
     grouped = (docs.select(others, "text").join(copies, F.col("document.doc_id") == F.col("copy"), "left")
